@@ -45,9 +45,9 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column],
     over many tasks.
     """
     numbered = number_rows(df, [F.col(g).asc_nulls_last() for g in groups] + order, "_pos")
-    firsts = numbered.groupBy(*groups).agg(F.min("_pos").alias("_first"))
-    cond = [numbered[g].eqNullSafe(firsts[g]) for g in groups]
+    firsts = numbered.groupBy(*groups).agg(F.min("_pos").alias("_first")).select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_first")
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
     joined = numbered.join(firsts, cond, "inner")
     return joined.select(
-        *[numbered[c] for c in df.columns],
-        (F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))
+        *df.columns, (F.col("_pos") - F.col("_first") + 1).cast("int").alias(name))

@@ -258,3 +258,18 @@ def population_extract_validation(spark: SparkSession, data_dir: str) -> DataFra
     for f in findings[1:]:
         out = out.unionByName(f)
     return out.select("source", "issue", F.col("code").cast("bigint"), F.col("n").cast("bigint"))
+
+
+def growth_ranking_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipalities ranked within their state by mean growth, fastest
+    first (ties by the smaller code)."""
+    from terrastat.operators.numbering import rank_within
+
+    rates = (intercensal_growth_all_units(spark, data_dir)
+             .where((F.col("level") == "municipality") & F.col("rate").isNotNull()))
+    means = rates.groupBy("unit_code").agg(F.avg("rate").alias("mean_rate"),
+                                           F.count(F.lit(1)).cast("int").alias("n_periods"))
+    states = register_codes(spark, data_dir).select(F.col("munic_co").alias("unit_code"), "uf_co")
+    ranked = rank_within(means.join(states, "unit_code"), ["uf_co"],
+                         [F.col("mean_rate").desc(), F.col("unit_code").asc()], "rank_in_state")
+    return ranked.select("uf_co", "unit_code", "mean_rate", "n_periods", "rank_in_state")

@@ -16,16 +16,20 @@ def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write (replacing) a table and return it as read back from storage."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return read_stored(df.sparkSession, path, df.schema)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (others are kept)."""
-    (df.write.mode("overwrite")
+    """Replace only the partitions present in ``df`` (others are kept).
+
+    The rebalance hint lets adaptive execution write few files per
+    partition while splitting a partition that holds a large share of rows.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -33,6 +37,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 def export_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Export as CSV with a header, optionally one folder per key value."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
