@@ -118,22 +118,20 @@ def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chosen_variables(spark: SparkSession, data_dir: str, available: list[str]) -> list[str]:
-    """Variables the dictionary selects (by number range), in number order.
+    """Variables the dictionary selects (by number range), in the records'
+    column order and each once, even when the dictionary repeats one.
 
     The dictionary is metadata (one row per variable), so its names are
     collected; a named variable missing from the data fails the job.
     """
     lo, hi = DICTIONARY_RANGE
     rows = (dictionary(spark, data_dir).where(F.col("n").between(lo, hi) & F.col("var").isNotNull())
-            .select("n", "var").distinct().orderBy("n", "var").collect())
-    names = []
-    for r in rows:
-        if r.var not in names:
-            names.append(r.var)
-    missing = [v for v in names if v not in available]
+            .select("var").distinct().collect())
+    named = {r.var for r in rows}
+    missing = sorted(named - set(available))
     if missing:
         raise ValueError(f"dictionary variables missing from the school records: {missing}")
-    return names
+    return [c for c in available if c in named]
 
 
 def build_school_register(spark: SparkSession, data_dir: str, year: int = REGISTER_YEAR,
