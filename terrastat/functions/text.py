@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
 import pandas as pd
@@ -17,14 +18,22 @@ def strip_space(col: Column | str) -> Column:
     return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
 
 
-@F.pandas_udf("string")
-def nfc(values: pd.Series) -> pd.Series:
+def _nfc_values(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
+
+
+@functools.cache
+def _nfc_udf():
+    return F.pandas_udf(_nfc_values, "string")
+
+
+def nfc(col: Column | str) -> Column:
     """Unicode NFC normal form, so combining accents equal composed letters.
 
     Spark has no built-in normaliser; this Arrow-batched helper is applied
     to distinct names or small dimension tables, never to raw fact rows.
     """
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
+    return _nfc_udf()(F.col(col) if isinstance(col, str) else col)
 
 
 def clean_name(col: Column | str) -> Column:
