@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
 
+from terrastat.session import ship_with_tasks
+
 # Leading or trailing white space of any Unicode kind (tabs, no-break spaces);
 # Spark's trim only removes the ASCII space.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -55,3 +58,6 @@ def leading_integer(col: Column) -> Column:
     """The integer formed by the leading digits of a text, NULL if none."""
     digits = F.regexp_extract(col, r"^(\d+)", 1)
     return F.when(digits != "", digits.try_cast("int"))
+
+
+ship_with_tasks(sys.modules[__name__])

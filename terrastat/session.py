@@ -95,3 +95,15 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module) -> None:
+    """Send the functions of ``module`` to Python workers by value.
+
+    Python code that runs inside tasks (pandas UDFs, stateful stream
+    functions) then works even where the package is not installed on the
+    executors; only standard dependencies (pandas, numpy) must be present.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -14,8 +14,12 @@ parallelises like many small ones.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, functions as F
 
+from terrastat.session import ship_with_tasks
+
 FOOTER_TOKEN = "Fonte:"
 
 # Export families recognised by file-name prefix: (prefix, kind, preamble
@@ -90,9 +94,24 @@ def parse_data_lines(framed: DataFrame) -> DataFrame:
     return typed.withColumn("_ok", F.col("reason").isNull())
 
 
-def export_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, quarantine) of a table of export lines."""
-    parsed = parse_data_lines(data_lines(lines))
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of parsed data lines."""
     records = parsed.where("_ok").select(*RECORD_COLUMNS)
     quarantine = parsed.where(~F.col("_ok")).select("file_name", "line_no", "kind", "line", "reason")
     return records, quarantine
+
+
+def export_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records, quarantine) of a table of export lines."""
+    return split_parsed(parse_data_lines(data_lines(lines)))
+
+
+def family_of(file_name: str) -> tuple[str, int, int] | None:
+    """(kind, preamble lines, fields) of a file name, or None for other files."""
+    for prefix, kind, preamble, fields in EXPORT_FAMILIES:
+        if file_name.startswith(prefix):
+            return kind, preamble, fields
+    return None
+
+
+ship_with_tasks(sys.modules[__name__])
