@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from terrastat.session import ship_with_tasks
 from terrastat.sources.framed_text import (FOOTER_TOKEN, RECORD_SCHEMA, classify_files, family_of,
                                            parse_data_lines, split_parsed)
-from terrastat.sources.store import read_stored
+from terrastat.sources.store import path_exists, read_stored
 from terrastat.streaming.sinks import merge_new_keys, run_available
 
 LINES_SCHEMA = "file_name string, line_no int, line string"
@@ -88,7 +88,10 @@ def run_age_export_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
         batch.unpersist()
 
     run_available(parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
-    return read_stored(spark, table, T._parse_datatype_string(RECORD_SCHEMA))
+    schema = T._parse_datatype_string(RECORD_SCHEMA)
+    if not path_exists(spark, table):  # nothing has settled yet
+        return spark.createDataFrame([], schema)
+    return read_stored(spark, table, schema)
 
 
 ship_with_tasks(sys.modules[__name__])

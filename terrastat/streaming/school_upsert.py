@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terrastat.operators.upsert import merge_latest, read_merged
-from terrastat.sources.store import overwrite_partitions
+from terrastat.sources.store import overwrite_partitions, path_exists
 from terrastat.streaming.sinks import run_available
 
 KEY = ["CO_ENTIDADE", "NU_ANO_CENSO"]
@@ -39,4 +39,6 @@ def run_school_stream(spark: SparkSession, source_dir: str, schema, table: str,
         batch.unpersist()
 
     run_available(records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
+    if not path_exists(spark, table):  # no keyed record has arrived yet
+        return spark.createDataFrame([], schema)
     return read_merged(spark, table, schema)
