@@ -42,19 +42,25 @@ COUNTRY_CODE = 1
 # ---------------------------------------------------------------- series
 
 def wide_series(wide: DataFrame) -> DataFrame:
-    """Municipal rows of the wide extract as (code, ano, sit, pop)."""
-    rows = wide.where(F.col("level") == "MU").where(F.col("code").isNotNull()).distinct()
-    long = rows.unpivot(["code"], WIDE_MEASURES, "measure", "pop")
+    """Municipal rows of the wide extract as (code, ano, sit, pop).
+
+    Rows are hash-partitioned by code once; removing identical copies and
+    summing differing rows of a code then need no further shuffle, and the
+    unpivot of one row per code needs no aggregation at all.
+    """
+    rows = (wide.where(F.col("level") == "MU").where(F.col("code").isNotNull())
+            .repartition("code").distinct())
+    per_code = rows.groupBy("code").agg(*[F.sum(m).alias(m) for m in WIDE_MEASURES])
+    long = per_code.unpivot(["code"], WIDE_MEASURES, "measure", "pop")
     parts = F.split("measure", "_")
-    long = long.select("code", F.get(parts, 1).cast("int").alias("ano"),
+    return long.select("code", F.get(parts, 1).cast("int").alias("ano"),
                        F.get(parts, 0).alias("sit"), "pop")
-    return long.groupBy("code", "ano", "sit").agg(F.sum("pop").alias("pop"))
 
 
 def latest_series(latest: DataFrame) -> DataFrame:
     """Municipal rows of the latest census totals as (code, ano, sit, pop)."""
     rows = (latest.where(F.col("level") == "MU").where(F.col("code").isNotNull())
-            .select("level", "code", "name", "pop").distinct())
+            .select("level", "code", "name", "pop").repartition("code").distinct())
     return (rows.groupBy("code").agg(F.sum("pop").alias("pop"))
             .select("code", F.lit(LATEST_YEAR).alias("ano"), F.lit("total").alias("sit"), "pop"))
 
