@@ -279,3 +279,24 @@ def growth_ranking_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = rank_within(means.join(states, "unit_code"), ["uf_co"],
                          [F.col("mean_rate").desc(), F.col("unit_code").asc()], "rank_in_state")
     return ranked.select("uf_co", "unit_code", "mean_rate", "n_periods", "rank_in_state")
+
+
+def municipal_share_of_region_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each municipality's percentage of its mesoregion's total population
+    per census, for every mesoregion of the register, with a 'Total' row
+    (municipality NULL) per region and census holding the sum of shares.
+
+    The region totals come from the same roll-up as the municipal figures,
+    so a region's shares sum to 100 whenever any municipality has a value.
+    """
+    rolled = territorial_rollup(spark, data_dir).where(F.col("sit") == "total")
+    codes = register_codes(spark, data_dir).select(F.col("munic_co").alias("unit_code"), "meso_co")
+    muni = rolled.where(F.col("level") == "municipality").join(codes, "unit_code")
+    regions = (rolled.where(F.col("level") == "meso")
+               .select(F.col("unit_code").alias("meso_co"), "year", F.col("pop").alias("_region")))
+    shares = muni.join(regions, ["meso_co", "year"]).select(
+        "meso_co", F.col("unit_code").alias("munic_co"), "year",
+        (F.lit(100.0) * ratio(F.col("pop"), F.col("_region"))).alias("share"))
+    totals = (shares.groupBy("meso_co", "year").agg(F.coalesce(F.sum("share"), F.lit(0.0)).alias("share"))
+              .select("meso_co", F.lit(None).cast("bigint").alias("munic_co"), "year", "share"))
+    return shares.unionByName(totals)

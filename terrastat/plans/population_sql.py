@@ -137,3 +137,14 @@ means AS (SELECT unit_code, avg(rate) AS mean_rate, CAST(count(*) AS INTEGER) AS
 SELECT s.uf_co, m.unit_code, m.mean_rate, m.n_periods,
   CAST(row_number() OVER (PARTITION BY s.uf_co ORDER BY m.mean_rate DESC, m.unit_code) AS INTEGER) AS rank_in_state
 FROM means m JOIN states s ON s.munic_co = m.unit_code"""
+
+MUNICIPAL_SHARE_OF_REGION_ALL_SQL = f"""WITH {ROLLUP_CTE},
+shares AS (
+  SELECT r.meso_co, m.unit_code AS munic_co, m.year,
+         100.0 * m.pop / NULLIF(g.pop, 0) AS share
+  FROM rollup m JOIN reg r ON r.munic_co = m.unit_code
+  JOIN rollup g ON g.level = 'meso' AND g.unit_code = r.meso_co AND g.year = m.year AND g.sit = 'total'
+  WHERE m.level = 'municipality' AND m.sit = 'total')
+SELECT * FROM shares
+UNION ALL
+SELECT meso_co, NULL, year, coalesce(sum(share), 0.0) FROM shares GROUP BY meso_co, year"""

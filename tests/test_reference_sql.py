@@ -24,6 +24,7 @@ CASES = [
     (population.reconcile_parent_totals, population_sql.RECONCILE_PARENT_TOTALS_SQL),
     (population.population_extract_validation, population_sql.POPULATION_EXTRACT_VALIDATION_SQL),
     (population.growth_ranking_by_state, population_sql.GROWTH_RANKING_BY_STATE_SQL),
+    (population.municipal_share_of_region_all, population_sql.MUNICIPAL_SHARE_OF_REGION_ALL_SQL),
     (panel.population_panel_build, panel_sql.POPULATION_PANEL_SQL),
     (panel.intercensal_growth_build, panel_sql.INTERCENSAL_GROWTH_BUILD_SQL),
     (panel.growth_comparison, panel_sql.GROWTH_COMPARISON_SQL),
