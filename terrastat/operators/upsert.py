@@ -31,23 +31,42 @@ def read_merged(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(full).parquet(path).select(*[f.name for f in fields])
 
 
+def _rank(df: DataFrame, order_col: str, cols: list[str]):
+    """The ordering used to pick the newest row: revision time, then a row hash."""
+    return F.struct(F.col(order_col), F.xxhash64(*cols))
+
+
 def merge_latest(updates: DataFrame, path: str, keys: list[str], order_col: str,
                  partition_col: str, bucket_key: str, buckets: int = 8) -> None:
-    """Upsert ``updates`` into the table at ``path`` (created if absent)."""
+    """Upsert ``updates`` into the table at ``path`` (created if absent).
+
+    Only partitions where some incoming row beats the stored row of its
+    key (or adds a key) are rewritten; applying rows that are already
+    stored rewrites nothing.
+    """
     spark = updates.sparkSession
     checkpoint_root(spark)
     schema = updates.schema
+    cols = schema.fieldNames()
     newest = with_bucket(latest_per_key(updates, keys, order_col), bucket_key, buckets)
     parts = [partition_col, BUCKET_COLUMN]
-    if path_exists(spark, path):
-        touched = newest.select(*parts).distinct()
-        stored = with_bucket(read_merged(spark, path, schema), bucket_key, buckets)
-        stored = stored.join(touched, parts, "left_semi")
-        merged = with_bucket(
-            latest_per_key(stored.drop(BUCKET_COLUMN).unionByName(newest.drop(BUCKET_COLUMN)),
-                           keys, order_col), bucket_key, buckets)
-        # Materialise before overwriting the partitions it was read from.
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = newest
+    if not path_exists(spark, path):
+        overwrite_partitions(newest, path, parts)
+        return
+    stored = with_bucket(read_merged(spark, path, schema), bucket_key, buckets)
+    stored = stored.join(newest.select(*parts).distinct(), parts, "left_semi")
+    incoming = newest.select(*keys, *parts, _rank(newest, order_col, cols).alias("_new"))
+    current = stored.select(*keys, _rank(stored, order_col, cols).alias("_old"))
+    changed = (incoming.join(current, keys, "left")
+               .where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+               .select(*parts).distinct())
+    # Materialise the few changed partitions before their files are replaced.
+    changed = changed.checkpoint(eager=True)
+    if changed.isEmpty():
+        return
+    merged = latest_per_key(
+        stored.join(changed, parts, "left_semi").drop(BUCKET_COLUMN)
+        .unionByName(newest.join(changed, parts, "left_semi").drop(BUCKET_COLUMN)),
+        keys, order_col)
+    merged = with_bucket(merged, bucket_key, buckets).checkpoint(eager=True)
     overwrite_partitions(merged, path, parts)
