@@ -72,7 +72,7 @@ def settled_lines(lines: DataFrame) -> DataFrame:
 
 
 def run_age_export_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = 100, state_partitions: int | None = None) -> DataFrame:
     """Ingest every line file available under ``source_dir`` and return the
     records table (shared with the batch ingest)."""
     table, quarantine_table = f"{out_dir}/age_records", f"{out_dir}/age_quarantine"
@@ -87,7 +87,8 @@ def run_age_export_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
         merge_new_keys(quarantine, quarantine_table, ["file_name", "line_no"], ["file_name"])
         batch.unpersist()
 
-    run_available(parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
+    run_available(parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir),
+                  spark, state_partitions)
     schema = T._parse_datatype_string(RECORD_SCHEMA)
     if not path_exists(spark, table):  # nothing has settled yet
         return spark.createDataFrame([], schema)

@@ -21,7 +21,8 @@ REVISION = "TS_ATUALIZACAO"
 
 
 def run_school_stream(spark: SparkSession, source_dir: str, schema, table: str, quarantine_table: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 1, buckets: int = 8) -> DataFrame:
+                      checkpoint_dir: str, max_files_per_trigger: int = 100, buckets: int = 8,
+                      state_partitions: int | None = None) -> DataFrame:
     """Upsert every record file available under ``source_dir`` into ``table``."""
     records = (spark.readStream.schema(schema)
                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
@@ -38,7 +39,8 @@ def run_school_stream(spark: SparkSession, source_dir: str, schema, table: str,
             merge_latest(good, table, KEY, REVISION, "NU_ANO_CENSO", "CO_ENTIDADE", buckets)
         batch.unpersist()
 
-    run_available(records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir))
+    run_available(records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir),
+                  spark, state_partitions)
     if not path_exists(spark, table):  # no keyed record has arrived yet
         return spark.createDataFrame([], schema)
     return read_merged(spark, table, schema)

@@ -26,10 +26,21 @@ def merge_new_keys(batch: DataFrame, path: str, keys: list[str], partition_by: l
     overwrite_partitions(merged.dropDuplicates(keys), path, partition_by)
 
 
-def run_available(stream_writer) -> None:
+def run_available(stream_writer, spark, state_partitions: int | None = None) -> None:
     """Process everything available now, in as many micro-batches as the
-    source allows, and wait for the end."""
-    query = stream_writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    source allows, and wait for the end.
+
+    ``state_partitions`` (default: the cluster's parallelism) sets how many
+    partitions a new query's state is spread over; a restarted query keeps
+    the count recorded in its checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = stream_writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
     if query.exception() is not None:
         raise query.exception()
