@@ -2,14 +2,14 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one
 task.  Here the rows are range-partitioned and sorted by the order key
-(``orderBy``), each partition numbers its rows locally, and a table of
-per-partition row counts (one row per partition) gives each partition its
-starting offset.
+(``orderBy``), each partition numbers its rows locally, and the row count
+of each partition (one number per partition) gives the next partitions
+their starting offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from terrastat.session import checkpoint_root
 
@@ -24,16 +24,18 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_number") ->
     # Cut the lineage so both uses below see the same partitioning.
     tagged = tagged.checkpoint(eager=True)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: bounded by the partition count, safe to order globally.
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    out = (tagged.join(F.broadcast(offsets), "_pid")
-                 .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + local + 1)
-                 .drop("_pid", "_mid", "_offset"))
-    return out
+    # One count per partition: metadata-sized, so the running offsets are
+    # computed on the driver and broadcast back.
+    counts = sorted((r["_pid"], r["_n"]) for r in
+                    tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, start = [], 0
+    for pid, n in counts:
+        offsets.append((pid, start))
+        start += n
+    offset_df = spark.createDataFrame(offsets, "_pid int, _offset bigint")
+    return (tagged.join(F.broadcast(offset_df), "_pid")
+                  .withColumn(name, F.col("_offset") + local + 1)
+                  .drop("_pid", "_mid", "_offset"))
 
 
 def rank_within(df: DataFrame, groups: list[str], order: list[Column],
