@@ -162,9 +162,8 @@ def school_register_build(spark: SparkSession, data_dir: str, out_dir: str | Non
     together with its dictionary."""
     out = out_dir or warehouse_for(spark, data_dir)
     stored = write_table(build_school_register(spark, data_dir), f"{out}/school_register")
-    export_csv(stored.coalesce(1), f"{out}/export/school_register")
-    export_csv(extend_dictionary(spark, data_dir, stored.columns).coalesce(1),
-               f"{out}/export/school_register_dictionary")
+    export_csv(stored, f"{out}/export/school_register")
+    export_csv(extend_dictionary(spark, data_dir, stored.columns), f"{out}/export/school_register_dictionary")
     return stored
 
 

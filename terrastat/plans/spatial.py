@@ -33,10 +33,10 @@ def density_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells per class and their share of all cells (the map legend)."""
     classes = density_classes(spark, data_dir)
     counts = classes.groupBy("density_class", "class_ord").agg(F.count(F.lit(1)).alias("n_cells"))
-    total = classes.agg(F.count(F.lit(1)).alias("_all"))  # one row
-    return (counts.crossJoin(F.broadcast(total))
-            .select("density_class", F.col("class_ord").cast("int"), "n_cells",
-                    (F.col("n_cells") / F.col("_all")).alias("share")))
+    # The grand total is one number; it comes back from the cluster as a scalar.
+    total = read_table(spark, data_dir, "density_cells").count()
+    return counts.select("density_class", F.col("class_ord").cast("int"), "n_cells",
+                         F.try_divide(F.col("n_cells"), F.lit(total)).cast("double").alias("share"))
 
 
 def boundary_features(spark: SparkSession, data_dir: str, meso: int = FOCUS_MESO) -> DataFrame:
