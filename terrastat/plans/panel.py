@@ -308,3 +308,11 @@ def formatted_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.max(F.when(F.col("year") == y, F.col("share"))).alias(f"_s{y}") for y in ALL_YEARS])
     return wide.select("ut_co", "ut", *[br_percent(F.col(f"_s{y}"), 1, scale=1.0).alias(f"s{y}")
                                         for y in ALL_YEARS])
+
+
+def formatted_urbanization_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Urbanisation rates per panel unit as percentages with one decimal
+    ('79,3%'), '...' where a census has no urban count or no total."""
+    table = build_population_panel(spark, data_dir)
+    return table.select("ut_co", "ordem", "ut", *[
+        br_percent(ratio(F.col(f"urb{y}"), F.col(f"total{y}")), 1).alias(f"u{y}") for y in ALL_YEARS])

@@ -166,3 +166,8 @@ FORMATTED_SHARE_TABLE_SQL = f"""WITH s AS ({SHARE_OF_PARENT_SQL})
 SELECT ut_co, ut,
   {", ".join(f"{_br_pct(f'max(share) FILTER (WHERE year = {y})', 1)} AS s{y}" for y in _YEARS)}
 FROM s GROUP BY ut_co, ut"""
+
+FORMATTED_URBANIZATION_TABLE_SQL = f"""WITH {PANEL_CTE}
+SELECT ut_co, ordem, ut,
+  {", ".join(f"{_br_pct(f'100.0 * urb{y} / NULLIF(total{y}, 0)', 1)} AS u{y}" for y in _YEARS)}
+FROM panel"""

@@ -37,6 +37,7 @@ CASES = [
     (panel.formatted_population_table, panel_sql.FORMATTED_POPULATION_TABLE_SQL),
     (panel.formatted_growth_table, panel_sql.FORMATTED_GROWTH_TABLE_SQL),
     (panel.formatted_share_table, panel_sql.FORMATTED_SHARE_TABLE_SQL),
+    (panel.formatted_urbanization_table, panel_sql.FORMATTED_URBANIZATION_TABLE_SQL),
     (age.age_export_ingest, age_sql.AGE_EXPORT_RECORDS_SQL),
     (age.harmonize_age_labels, age_sql.HARMONIZE_AGE_LABELS_SQL),
     (age.redistribute_unknown_age, age_sql.REDISTRIBUTE_UNKNOWN_AGE_SQL),
