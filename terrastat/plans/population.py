@@ -44,12 +44,12 @@ COUNTRY_CODE = 1
 def wide_series(wide: DataFrame) -> DataFrame:
     """Municipal rows of the wide extract as (code, ano, sit, pop).
 
-    Rows are hash-partitioned by code once; removing identical copies and
-    summing differing rows of a code then need no further shuffle, and the
-    unpivot of one row per code needs no aggregation at all.
+    Identical copies are removed first, with partial (map-side)
+    aggregation, so even a huge group of copies shrinks before any
+    shuffle; differing rows of a code are then summed into one row per
+    code, whose unpivot needs no further aggregation.
     """
-    rows = (wide.where(F.col("level") == "MU").where(F.col("code").isNotNull())
-            .repartition("code").distinct())
+    rows = wide.where(F.col("level") == "MU").where(F.col("code").isNotNull()).distinct()
     per_code = rows.groupBy("code").agg(*[F.sum(m).alias(m) for m in WIDE_MEASURES])
     long = per_code.unpivot(["code"], WIDE_MEASURES, "measure", "pop")
     parts = F.split("measure", "_")
@@ -60,7 +60,7 @@ def wide_series(wide: DataFrame) -> DataFrame:
 def latest_series(latest: DataFrame) -> DataFrame:
     """Municipal rows of the latest census totals as (code, ano, sit, pop)."""
     rows = (latest.where(F.col("level") == "MU").where(F.col("code").isNotNull())
-            .select("level", "code", "name", "pop").repartition("code").distinct())
+            .select("level", "code", "name", "pop").distinct())
     return (rows.groupBy("code").agg(F.sum("pop").alias("pop"))
             .select("code", F.lit(LATEST_YEAR).alias("ano"), F.lit("total").alias("sit"), "pop"))
 
