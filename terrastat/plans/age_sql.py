@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the age-sex export jobs."""
+"""SQL statements (DuckDB dialect) for the age-sex export jobs."""
 
 from __future__ import annotations
 

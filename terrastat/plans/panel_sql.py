@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the focus panel and its indicators."""
+"""SQL statements (DuckDB dialect) for the focus panel and its indicators."""
 
 from __future__ import annotations
 

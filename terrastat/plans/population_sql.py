@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the population jobs return.
+"""SQL statements (DuckDB dialect) stating what the population jobs return.
 
 Each constant reads the input tables as views named after them and is an
 independent statement of a job's result, used by the tests.

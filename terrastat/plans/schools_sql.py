@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the school census jobs."""
+"""SQL statements (DuckDB dialect) for the school census jobs."""
 
 from __future__ import annotations
 

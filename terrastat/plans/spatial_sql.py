@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the density map jobs."""
+"""SQL statements (DuckDB dialect) for the density map jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the territorial register jobs."""
+"""SQL statements (DuckDB dialect) for the territorial register jobs."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ import json
 import pytest
 
 from tests.conftest import data_dir
-from tests.test_reference_sql import CASES
+from tests.test_sql_statements import CASES
 
 # Jobs that compare or print names run the Arrow-batched NFC normaliser.
 NORMALISES_NAMES = {"territory_register_load", "register_hierarchy_check", "population_panel_build",

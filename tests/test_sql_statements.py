@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement matches it on the clean and the
+"""Every job with an SQL statement of its result matches it on the clean and the
 dirty test tables."""
 
 from __future__ import annotations
@@ -67,5 +67,5 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_its_sql_statement(spark, job, sql, folder):
     assert_same(job(spark, data_dir(folder)), sql, data_dir(folder))
