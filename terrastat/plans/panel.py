@@ -18,7 +18,7 @@ from terrastat.functions.numbers import ratio
 from terrastat.functions.text import strip_space
 from terrastat.operators.growth import annual_growth
 from terrastat.operators.numbering import number_rows
-from terrastat.plans.population import (ALL_YEARS, LATEST_YEAR, SITS, WIDE_MEASURES, WIDE_YEARS,
+from terrastat.plans.population import (ALL_YEARS, LATEST_YEAR, SITS, WIDE_MEASURES,
                                         _growth_periods, census_series)
 from terrastat.plans.territory import FOCUS_MESO, focus_municipalities, register_codes
 from terrastat.session import warehouse_for

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from terrastat.session import checkpoint_root
 from terrastat.sources.store import overwrite_partitions, path_exists, read_stored
