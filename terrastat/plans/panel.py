@@ -19,7 +19,7 @@ from terrastat.functions.text import strip_space
 from terrastat.operators.growth import annual_growth
 from terrastat.operators.numbering import number_rows
 from terrastat.plans.population import (ALL_YEARS, LATEST_YEAR, SITS, WIDE_MEASURES,
-                                        _growth_periods, census_series)
+                                        growth_periods, census_series)
 from terrastat.plans.territory import FOCUS_MESO, focus_municipalities, register_codes
 from terrastat.session import warehouse_for
 from terrastat.sources.store import write_table
@@ -31,7 +31,7 @@ COUNTRY_CODE = 1
 ORDEM_MUNICIPALITY, ORDEM_REGION, ORDEM_STATE, ORDEM_COUNTRY = 1, 2, 3, 4
 
 PANEL_MEASURES = [f"{s}{y}" for y in ALL_YEARS for s in SITS]
-GROWTH_COLUMNS = [f"gr{y0}_{y1}" for y0, y1, _ in _growth_periods()]
+GROWTH_COLUMNS = [f"gr{y0}_{y1}" for y0, y1, _ in growth_periods()]
 
 
 def _sum_measure(name: str, keep_null_for_leaf: bool) -> Column:
@@ -123,7 +123,7 @@ def growth_table(panel: DataFrame) -> DataFrame:
     """Annual growth of the total population per panel unit and period."""
     return panel.select("ut_co", "ut", "ordem", *[
         annual_growth(F.col(f"total{y0}"), F.col(f"total{y1}"), t).alias(f"gr{y0}_{y1}")
-        for y0, y1, t in _growth_periods()])
+        for y0, y1, t in growth_periods()])
 
 
 def intercensal_growth_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def intercensal_growth_build(spark: SparkSession, data_dir: str, out_dir: str |
 def _growth_long(growth: DataFrame) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(period_label(y0, y1)).alias("period"),
                               F.col(f"gr{y0}_{y1}").alias("rate"))
-                     for y0, y1, _ in _growth_periods()])
+                     for y0, y1, _ in growth_periods()])
     return growth.select("ut_co", "ut", "ordem", F.inline(rows))
 
 
@@ -161,7 +161,7 @@ def transpose_growth(spark: SparkSession, data_dir: str,
     wide = long.groupBy("period").agg(
         *[F.max(F.when(F.col("ut_co") == u, F.col("rate"))).alias(f"rate_{u}") for u in units])
     all_periods = long.sparkSession.createDataFrame(
-        [(period_label(y0, y1),) for y0, y1, _ in _growth_periods()], "period string")
+        [(period_label(y0, y1),) for y0, y1, _ in growth_periods()], "period string")
     return all_periods.join(wide, "period", "left").select("period", *[f"rate_{u}" for u in units])
 
 

@@ -151,7 +151,7 @@ def territorial_panel_all(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[f"{s}{y}" for y in WIDE_YEARS for s in SITS], f"total{LATEST_YEAR}")
 
 
-def _growth_periods() -> list[tuple[int, int, float]]:
+def growth_periods() -> list[tuple[int, int, float]]:
     return periods({y: CENSUS_DATES[y] for y in ALL_YEARS})
 
 
@@ -164,7 +164,7 @@ def intercensal_growth_all_units(spark: SparkSession, data_dir: str) -> DataFram
                      for y in ALL_YEARS]))
     rates = F.array(*[F.struct(F.lit(period_label(y0, y1)).alias("period"),
                                annual_growth(F.col(f"p{y0}"), F.col(f"p{y1}"), t).alias("rate"))
-                      for y0, y1, t in _growth_periods()])
+                      for y0, y1, t in growth_periods()])
     return totals.select("level", "unit_code", F.inline(rates))
 
 
