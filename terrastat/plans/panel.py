@@ -180,10 +180,10 @@ def _municipal_totals_long(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("ordem") == ORDEM_MUNICIPALITY).select("ut_co", "ut", F.inline(rows))
 
 
-def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each focus municipality's percentage of the region per census, plus
-    a 'Total' row per census holding the sum of the shares."""
-    long = _municipal_totals_long(build_population_panel(spark, data_dir))
+def shares_of_region(panel_df: DataFrame) -> DataFrame:
+    """Each municipality's percentage of the sum of the panel's municipal
+    totals per census, plus a 'Total' row per census (sum of the shares)."""
+    long = _municipal_totals_long(panel_df)
     # One row per census year: a bounded table joined back by broadcast.
     sums = long.groupBy("year").agg(F.sum("total").alias("_s"))
     shares = (long.join(F.broadcast(sums), "year")
@@ -195,6 +195,26 @@ def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.unionByName(totals).select("ut_co", "ut", F.col("year").cast("int"), "share")
 
 
+def share_of_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each focus municipality's percentage of the region per census, plus
+    a 'Total' row per census holding the sum of the shares."""
+    return shares_of_region(build_population_panel(spark, data_dir))
+
+
+def share_table_text(shares: DataFrame) -> DataFrame:
+    """Shares as percentage text with one decimal, one column per census."""
+    wide = shares.groupBy("ut_co", "ut").agg(
+        *[F.max(F.when(F.col("year") == y, F.col("share"))).alias(f"_s{y}") for y in ALL_YEARS])
+    return wide.select("ut_co", "ut", *[br_percent(F.col(f"_s{y}"), 1, scale=1.0).alias(f"s{y}")
+                                        for y in ALL_YEARS])
+
+
+def growth_table_text(growth: DataFrame) -> DataFrame:
+    """Growth rates as percentage text with two decimals, one column per period."""
+    return growth.select("ut_co", "ordem", "ut", *[
+        br_percent(F.col(c), 2).alias("p" + c[2:]) for c in GROWTH_COLUMNS])
+
+
 # Named sets of municipalities whose joint share of the region is reported:
 # a single municipality, and the municipalities of one microregion.
 DEFAULT_SETS = {"hot": [1100015]}
@@ -296,18 +316,12 @@ def formatted_population_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_growth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth rates as percentages with two decimals ('4,33%')."""
-    growth = growth_table(build_population_panel(spark, data_dir))
-    return growth.select("ut_co", "ordem", "ut", *[
-        br_percent(F.col(c), 2).alias("p" + c[2:]) for c in GROWTH_COLUMNS])
+    return growth_table_text(growth_table(build_population_panel(spark, data_dir)))
 
 
 def formatted_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of the region as percentages with one decimal ('54,6%')."""
-    shares = share_of_parent(spark, data_dir)
-    wide = shares.groupBy("ut_co", "ut").agg(
-        *[F.max(F.when(F.col("year") == y, F.col("share"))).alias(f"_s{y}") for y in ALL_YEARS])
-    return wide.select("ut_co", "ut", *[br_percent(F.col(f"_s{y}"), 1, scale=1.0).alias(f"s{y}")
-                                        for y in ALL_YEARS])
+    return share_table_text(share_of_parent(spark, data_dir))
 
 
 def formatted_urbanization_table(spark: SparkSession, data_dir: str) -> DataFrame:
