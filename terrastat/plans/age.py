@@ -37,10 +37,6 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
-
-
 def age_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the exports into a records table partitioned by kind (and by
     file, the unit of a load) plus a quarantine table.
@@ -53,12 +49,12 @@ def age_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     table, quarantine_table = f"{out}/age_records", f"{out}/age_quarantine"
     lines = read_table(spark, data_dir, "age_sex_lines")
     if path_exists(spark, table):
-        done = read_stored(spark, table, _schema(RECORD_SCHEMA)).select("file_name").distinct()
+        done = read_stored(spark, table, T.DataType.fromDDL(RECORD_SCHEMA)).select("file_name").distinct()
         lines = lines.join(done, "file_name", "left_anti")
     recs, quarantine = export_records(lines)
     overwrite_partitions(recs, table, ["kind", "file_name"])
     overwrite_partitions(quarantine, quarantine_table, ["file_name"])
-    return read_stored(spark, table, _schema(RECORD_SCHEMA))
+    return read_stored(spark, table, T.DataType.fromDDL(RECORD_SCHEMA))
 
 
 # ---------------------------------------------------------------- harmonise and redistribute

@@ -89,7 +89,7 @@ def run_age_export_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
 
     run_available(parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir),
                   spark, state_partitions)
-    schema = T._parse_datatype_string(RECORD_SCHEMA)
+    schema = T.DataType.fromDDL(RECORD_SCHEMA)
     if not path_exists(spark, table):  # nothing has settled yet
         return spark.createDataFrame([], schema)
     return read_stored(spark, table, schema)
