@@ -79,8 +79,7 @@ def parse_data_lines(framed: DataFrame) -> DataFrame:
     def field(regular: int, with_skip: int) -> Column:
         return F.when(latest, F.col(f"_f.f{with_skip}")).otherwise(F.col(f"_f.f{regular}"))
 
-    typed = parsed.select(
-        "file_name", "line_no", "kind", "line",
+    typed = F.struct(
         F.col("_f.f0").try_cast("bigint").alias("munic_co"),
         F.col("_f.f1").alias("munic_no"),
         field(2, 3).alias("grid"),
@@ -91,7 +90,11 @@ def parse_data_lines(framed: DataFrame) -> DataFrame:
          .when(F.col("_f.f0").try_cast("bigint").isNull(), F.lit("munic_co"))
          .when(field(3, 4).try_cast("int").isNull(), F.lit("ano"))
          .alias("reason"))
-    return typed.withColumn("_ok", F.col("reason").isNull())
+    # The parsed fields leave through a generator: filters on them (records
+    # versus quarantine, later filters of callers) then stay above it instead
+    # of being pushed down with a second copy of the CSV parser.
+    out = parsed.select("file_name", "line_no", "kind", "line", F.inline(F.array(typed)))
+    return out.withColumn("_ok", F.col("reason").isNull())
 
 
 def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
