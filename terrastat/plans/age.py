@@ -205,3 +205,17 @@ def age_total_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("published").cast("bigint"), F.col("groups").cast("bigint"),
                       F.col("n_missing").cast("bigint"),
                       (F.col("published") - F.col("groups")).cast("bigint").alias("diff"))
+
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    age_export_ingest,
+    harmonize_age_labels,
+    redistribute_unknown_age,
+    age_sex_structure_build,
+    age_pyramid,
+    age_structure_all_municipalities,
+    age_pyramid_all_states,
+    age_table_by_sex,
+    age_total_consistency,
+)

@@ -330,3 +330,21 @@ def formatted_urbanization_table(spark: SparkSession, data_dir: str) -> DataFram
     table = build_population_panel(spark, data_dir)
     return table.select("ut_co", "ordem", "ut", *[
         br_percent(ratio(F.col(f"urb{y}"), F.col(f"total{y}")), 1).alias(f"u{y}") for y in ALL_YEARS])
+
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    population_panel_build,
+    intercensal_growth_build,
+    growth_comparison,
+    transpose_growth,
+    urbanization_rate,
+    share_of_parent,
+    unit_set_share,
+    population_by_residence,
+    census_report_figures,
+    formatted_population_table,
+    formatted_growth_table,
+    formatted_share_table,
+    formatted_urbanization_table,
+)

@@ -300,3 +300,20 @@ def municipal_share_of_region_all(spark: SparkSession, data_dir: str) -> DataFra
     totals = (shares.groupBy("meso_co", "year").agg(F.coalesce(F.sum("share"), F.lit(0.0)).alias("share"))
               .select("meso_co", F.lit(None).cast("bigint").alias("munic_co"), "year", "share"))
     return shares.unionByName(totals)
+
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    census_series_build,
+    census_series_all,
+    table_store_roundtrip,
+    territorial_rollup,
+    territorial_panel_all,
+    intercensal_growth_all_units,
+    urbanization_all_units,
+    absolute_change_all_units,
+    reconcile_parent_totals,
+    population_extract_validation,
+    growth_ranking_by_state,
+    municipal_share_of_region_all,
+)

@@ -273,3 +273,17 @@ def schools_unknown_municipality(spark: SparkSession, data_dir: str) -> DataFram
         F.col("issue").isNotNull())
     return (flagged.groupBy("CO_MUNICIPIO", "issue").agg(F.sum("n").cast("bigint").alias("n_rows"))
             .select("CO_MUNICIPIO", "issue", "n_rows"))
+
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    school_census_upsert,
+    school_register_all_years,
+    school_register_build,
+    school_dictionary_extend,
+    school_geocode,
+    geocode_match_rate,
+    school_address_ids,
+    school_indicators_by_municipality,
+    schools_unknown_municipality,
+)

@@ -114,3 +114,15 @@ def density_percentiles_approx(spark: SparkSession, data_dir: str,
                     F.count(F.lit(1)).alias("n_valid"))
     rows = F.arrays_zip(F.array(*[F.lit(float(p)) for p in percentiles]).alias("p"), F.col("_v").alias("value"))
     return agg.select(F.inline(rows), "n_valid").select("p", "value", "n_valid")
+
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    density_classes,
+    density_class_counts,
+    select_features,
+    layer_extent,
+    features_in_extent,
+    density_map_layers,
+    density_percentiles_approx,
+)

@@ -116,3 +116,10 @@ def register_hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return (structure.unionByName(per_code).unionByName(duplicates)
             .select("rule", F.col("code").cast("bigint").alias("code"),
                     F.col("n").cast("bigint").alias("n")))
+
+
+# The jobs of this module, each a function of (spark, data_dir).
+JOBS = (
+    territory_register_load,
+    register_hierarchy_check,
+)
