@@ -18,6 +18,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.terrastat.warehouse"
+# Version of the stored-table and stream-checkpoint layouts; bumped whenever
+# a layout changes, so new code never resumes from an incompatible store.
+STORE_LAYOUT = 1
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time and splits skewed join
@@ -77,7 +80,7 @@ def warehouse_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_root(spark) + "/terrastat-warehouse"
+    return f"{checkpoint_root(spark)}/terrastat-warehouse-v{STORE_LAYOUT}"
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> str:
