@@ -124,3 +124,16 @@ def test_ingest_restart_adds_no_duplicates(spark, tmp_path):
 def test_store_round_trip_keeps_types(spark):
     back = population.table_store_roundtrip(spark, data_dir("odd"))
     assert back.schema.simpleString() == "struct<munic_co:bigint,uf:bigint,ano:int,sit:string,pop:bigint>"
+
+
+def test_rows_without_key_are_quarantined(spark, tmp_path):
+    records = read_table(spark, data_dir("sf0.001"), "school_microdata")
+    # Made-up defect: two copies of a record lose their school code.
+    broken = records.limit(2).withColumn("CO_ENTIDADE", F.lit(None).cast("bigint"))
+    folder = tmp_path / "data"
+    records.unionByName(broken).write.parquet(str(folder / "school_microdata.parquet"))
+    out = str(tmp_path / "store")
+    merged = schools.school_census_upsert(spark, str(folder), out_dir=out)
+    assert merged.where(F.col("CO_ENTIDADE").isNull()).count() == 0
+    assert merged.count() == schools.latest_revisions(records).count()
+    assert spark.read.parquet(f"{out}/school_quarantine").count() == 2
