@@ -137,3 +137,17 @@ def test_rows_without_key_are_quarantined(spark, tmp_path):
     assert merged.where(F.col("CO_ENTIDADE").isNull()).count() == 0
     assert merged.count() == schools.latest_revisions(records).count()
     assert spark.read.parquet(f"{out}/school_quarantine").count() == 2
+
+
+def test_unit_lacking_a_vintage_leaves_the_panel(spark, tmp_path):
+    folder = tmp_path / "data"
+    for name in ("territory_register", "population_wide"):
+        read_table(spark, data_dir("sf0.01"), name).write.parquet(str(folder / f"{name}.parquet"))
+    # The latest census without the state's own row.
+    (read_table(spark, data_dir("sf0.01"), "residence_latest").where(F.col("code") != 11)
+     .write.parquet(str(folder / "residence_latest.parquet")))
+    table = panel.build_population_panel(spark, str(folder))
+    assert table.where(F.col("ordem") == 3).count() == 0
+    assert table.where(F.col("ordem") == 2).count() == 1
+    rates = panel.transpose_growth(spark, str(folder)).collect()
+    assert len(rates) == 5 and all(r.rate_11 is None for r in rates)
