@@ -151,3 +151,27 @@ def test_unit_lacking_a_vintage_leaves_the_panel(spark, tmp_path):
     assert table.where(F.col("ordem") == 2).count() == 1
     rates = panel.transpose_growth(spark, str(folder)).collect()
     assert len(rates) == 5 and all(r.rate_11 is None for r in rates)
+
+
+def test_missing_census_is_not_bridged(spark, tmp_path):
+    folder = tmp_path / "data"
+    # Made-up territory of one municipality whose 1991 total is missing.
+    register = [(11, "Estado", 1101, "Inter", 110001, "Imed", 1101, "Meso", 11001, "Micro", 15, 1100015, "Vila")]
+    spark.createDataFrame(register, read_table(spark, data_dir("sf0.001"), "territory_register").schema) \
+        .write.parquet(str(folder / "territory_register.parquet"))
+    wide_schema = read_table(spark, data_dir("sf0.001"), "population_wide").schema
+    totals = {1970: 1000, 1980: 1100, 1991: None, 2000: 1300, 2010: 1400}
+    cells = []
+    for y in (1970, 1980, 1991, 2000, 2010):
+        cells += [totals[y], None, None]
+    spark.createDataFrame([("MU", 1100015, "Vila", *cells)], wide_schema) \
+        .write.parquet(str(folder / "population_wide.parquet"))
+    spark.createDataFrame([("MU", 1100015, "Vila (AB)", 1500)],
+                          read_table(spark, data_dir("sf0.001"), "population_latest").schema) \
+        .write.parquet(str(folder / "population_latest.parquet"))
+    rates = {(r.level, r.period): r.rate for r in population.intercensal_growth_all_units(spark, str(folder)).collect()}
+    assert rates[("municipality", "1980-1991")] is None and rates[("municipality", "1991-2000")] is None
+    assert math.isclose(rates[("municipality", "1970-1980")], math.log(1.1) / 10)
+    assert math.isclose(rates[("municipality", "2010-2022")], math.log(1500 / 1400) / 12)
+    # Parents count the missing total as 0, which has no growth rate either.
+    assert rates[("state", "1991-2000")] is None
