@@ -73,3 +73,29 @@ def test_density_bins_match_bisect(spark, values):
             i = bisect.bisect_right(DENSITY_BREAKS, v)
             expected.append((DENSITY_LABELS[i - 1], i))
     assert got == expected
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["Homens", "Mulheres"]),
+                          st.sampled_from(["0-4", "5-9", "80+", "Idade ignorada"]),
+                          st.integers(min_value=0, max_value=500)), min_size=1, max_size=12))
+def test_redistribution_conserves_each_group(spark, cells):
+    from pyspark.sql import functions as G
+
+    from terrastat.plans.age import harmonize, redistribute
+
+    # Made-up records of one municipality and census; repeated labels are summed first.
+    rows = [("f", i, "historic", 1, "x", grid, 1991, sex, pop) for i, (sex, grid, pop) in enumerate(cells)]
+    records = spark.createDataFrame(rows, "file_name string, line_no int, kind string, munic_co bigint, "
+                                          "munic_no string, grid string, ano int, sex string, pop bigint")
+    out = {r.sex: r.s for r in redistribute(harmonize(records)).groupBy("sex").agg(G.sum("pop").alias("s")).collect()}
+    for sex in {c[0] for c in cells}:
+        known = sum(p for s, g, p in cells if s == sex and g != "Idade ignorada")
+        unknown = sum(p for s, g, p in cells if s == sex and g == "Idade ignorada")
+        has_known = any(s == sex and g != "Idade ignorada" for s, g, _ in cells)
+        if not has_known:
+            assert sex not in out
+        elif known > 0:
+            assert out[sex] == pytest.approx(known + unknown)
+        else:
+            assert out[sex] == 0
