@@ -201,9 +201,9 @@ def similar_texts(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
             .where("enough and reach").select("a", "b").checkpoint())
     between = _linked(rest, texts, words, percent)
     for end in ("a", "b"):
-        found = classes.withColumnsRenamed({"id": end, "component": "found"})
+        found = classes.toDF(end, "found")
         between = between.join(found, end, "left").withColumn(end, F.coalesce("found", end)).drop("found")
-    merged = connected_components(between).withColumnsRenamed({"id": "component", "component": "merged"})
+    merged = connected_components(between).toDF("component", "merged")
     named = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"))
              .join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
              .join(merged, "component", "left").select("set_key", F.coalesce("merged", "component").alias("component_id")))
