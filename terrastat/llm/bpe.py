@@ -15,7 +15,7 @@ import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import regex
@@ -36,7 +36,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def byte_of_symbol() -> dict[str, int]:
     """The printable symbol that vocabulary files write for each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -67,7 +67,7 @@ class BytePairCodec:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        as_byte = _byte_of_symbol()
+        as_byte = byte_of_symbol()
 
         def raw(symbols: str) -> bytes:
             return bytes(as_byte[s] for s in symbols)
@@ -80,13 +80,22 @@ class BytePairCodec:
         self.special_cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.bytes_of = {n: token for token, n in ids.items()}
         self.bytes_of |= {n: text.encode("utf-8") for text, n in self.special.items()}
-        self.automaton = SuffixAutomaton(ids)
         self.start = Match(0, 0, [])
         self.matches = {(0, 0): self.start}
         self.fits = ChunkTable(self._fits, limit=600_000, longest=None)
         self.pieces = ChunkTable(self._encode_piece, limit=200_000)
         self.chunks = ChunkTable(self._encode_word)
 
+    @cached_property
+    def byte_table(self) -> np.ndarray:
+        table = np.full(max(self.bytes_of) + 1, b"", dtype=object)
+        table[list(self.bytes_of)] = list(self.bytes_of.values())
+        return table
+
+    @cached_property
+    def automaton(self) -> SuffixAutomaton:
+        return SuffixAutomaton({token: n for token, n in self.ids.items() if self._merge(token) == [token]})
+
     def _merge(self, text: bytes) -> list[bytes]:
         """Byte-pair merging as defined: the best-ranked neighbours join first."""
         parts = [text[i:i + 1] for i in range(len(text))]
@@ -126,7 +135,7 @@ class BytePairCodec:
         for end, byte in enumerate(text, 1):
             node = node.after.get(byte) or self._follow(node, byte)
             for token, size in node.tokens:
-                if fits[last[end - size] | token]:
+                if size == end or fits[last[end - size] | token]:
                     last[end] = token << 16
                     break
             else:
@@ -171,8 +180,8 @@ class BytePairCodec:
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
     def decode(self, ids) -> str:
-        """The text of ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        """The text of an array of ids; bytes that are not UTF-8 become replacement characters."""
+        return b"".join(self.byte_table[np.asarray(ids, dtype=np.int64)].tolist()).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -202,7 +211,7 @@ def decode_ids(df: DataFrame, vocabulary: str | None = None, ids: str = "ids", t
 
     def start():
         decode = codec(path).decode
-        return lambda rows: [[decode(r or ()) for r in rows]]
+        return lambda rows: [[decode(() if r is None else r) for r in rows]]
 
     return with_computed(df, ids, {text: "string"}, start)
 

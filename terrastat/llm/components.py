@@ -41,9 +41,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                     .select(F.col("node").alias("id"), "component")
                     .unionByName(current.select(F.col("other").alias("id"), F.col("other").alias("component")).distinct()))
         state = now
-        both = current.unionByName(current.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = (_least_neighbour(both).where("other > node")
-                 .select(F.col("other").alias("node"), F.col("least").alias("other")).where("node <> other").distinct())
-        small = _least_neighbour(large)
-        current = settled(small.select(F.col("other").alias("node"), F.col("least").alias("other"))
-                          .unionByName(small.select("node", F.col("least").alias("other"))))
+        both = current.select(F.inline(F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))))
+        large = settled(_least_neighbour(both).where("other > node")
+                        .select(F.col("other").alias("node"), F.col("least").alias("other")))
+        current = settled(_least_neighbour(large).select(F.inline(F.array(
+            F.struct(F.col("other").alias("node"), F.col("least").alias("other")), F.struct("node", F.col("least").alias("other"))))))

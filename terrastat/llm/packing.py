@@ -11,21 +11,31 @@ sequences whose lengths are powers of two, so no sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrastat.llm.texts import SLICE_ROWS
+from tokenizers import Tokenizer
+
+from terrastat.llm.bpe import byte_of_symbol
+from terrastat.llm.texts import SLICE_ROWS, ChunkTable
 from terrastat.llm.workers import share_package
 from terrastat.sources.tables import read_table
 
 PIECE_SCHEMA = ("start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
+# The tokenizer's split of lower-case text, and the words for which that and lower case are all it does.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PLAIN = re.compile(r"[\n!-~\u00a1-\u012f\u0131-\u017e]*")
 # Sequence numbers of a partition follow its number times this.
 PER_PARTITION = 1 << 40
 
@@ -33,31 +43,34 @@ PER_PARTITION = 1 << 40
 class WordTokenizer:
     """Ids of whole texts by a tokenizer that drops white space, remembered by word."""
 
-    def __init__(self, path: str, end_id: int, limit: int = 400_000, longest: int = 48):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
+    def __init__(self, path: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.symbols = {byte: symbol for symbol, byte in byte_of_symbol().items()}
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.limit, self.longest = limit, longest
-        self.known: dict[str, bytes] = {}
+        self.pieces = ChunkTable(self._encode_piece, limit=300_000)
+        self.words = ChunkTable(self._encode_word, limit=300_000)
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a text without white space.
+
+        Latin words need no more than lower case, so their pieces go straight
+        to the tokenizer's model; any other text takes the whole tokenizer.
+        """
+        if "<|" in word or not PLAIN.fullmatch(word) or not is_normalized("NFC", word):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        symbols = piece.encode("utf-8").decode("latin-1").translate(self.symbols)
+        return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, then the end id; null counts as empty."""
-        known = self.known
-        if len(known) > self.limit:
-            known.clear()
-        words = [(text or "").split(" ") for text in texts]
-        new = list({word for each in words for word in each if word not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        ids = [np.frombuffer(b"".join([*map(known.__getitem__, each), self.end]), dtype="<u4") for each in words]
-        for word in new:
-            if len(word) > self.longest:
-                del known[word]
-        return ids
+        return [np.frombuffer(b"".join([*map(self.words.__getitem__, (text or "").split(" ")), self.end]), dtype="<u4")
+                for text in texts]
 
 
 @lru_cache(maxsize=2)

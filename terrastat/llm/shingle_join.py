@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrastat.llm.components import connected_components
-from terrastat.llm.texts import ChunkTable, with_computed
+from terrastat.llm.texts import with_computed
 from terrastat.llm.workers import share_package
 from terrastat.session import fresh_folder
 from terrastat.sources.tables import read_table
@@ -39,25 +39,47 @@ SHARED = 4
 BROADCAST_IDS = 1_000_000
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over all bits."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
 class Shingler:
     """Sets of hashed word shingles of whole texts."""
 
     def __init__(self, words: int):
         self.words = words
-        self.hashes = ChunkTable(lambda word: xxhash.xxh3_64_digest(word), limit=300_000)
+        self.visible = np.ones(256, dtype=np.int8)
+        self.visible[[32, *range(9, 14)]] = 0
+        self.letters = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        self.powers = np.ones(1, dtype=np.uint64)
+
+    def _words(self, text: str) -> np.ndarray:
+        """A hash of each word: its letters' values times powers of their places."""
+        letters = np.frombuffer(text.encode("utf-8").lower(), dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(self.visible[letters], prepend=0, append=0))
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        if not len(starts):
+            return np.empty(0, dtype=np.uint64)
+        while len(self.powers) < sizes.max():
+            self.powers = np.cumprod(np.full(2 * int(sizes.max()), 0xD1342543DE82EF95, dtype=np.uint64))
+        first = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(first, sizes)
+        values = self.letters[letters[place + np.repeat(starts, sizes)]] * self.powers[place]
+        return mixed(np.add.reduceat(values, first) + sizes.astype(np.uint64))
 
     def set_of(self, text: str | None) -> np.ndarray:
         """Sorted hashes of the distinct shingles; the whole text if it has fewer words."""
-        words = np.frombuffer(b"".join(map(self.hashes.__getitem__, (text or "").encode("utf-8").lower().split())),
-                              dtype=np.uint64)
+        words = self._words(text or "")
         if not len(words):
             return words
         size = min(self.words, len(words))
-        mixed = np.full(len(words) - size + 1, size, dtype=np.uint64)
+        found = np.full(len(words) - size + 1, size, dtype=np.uint64)
         for j in range(size):
-            mixed = (mixed ^ words[j:len(words) - size + 1 + j]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed)
+            found = mixed(found + words[j:len(words) - size + 1 + j])
+        return np.unique(found)
 
 
 @lru_cache(maxsize=2)

@@ -46,6 +46,13 @@ def without(df: DataFrame, names) -> list[str]:
     return [name for name in df.columns if name.lower() not in taken]
 
 
+def _values(column: pa.Array) -> list:
+    """A column's values; lists come as numpy arrays, nulls as None."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    return [value.values.to_numpy(zero_copy_only=False) if value.is_valid else None for value in column]
+
+
 def with_computed(df: DataFrame, column: str, fields: dict[str, str],
                   start: Callable[[], Callable[[list], list]]) -> DataFrame:
     """Append columns computed from one column, a slice of rows at a time.
@@ -65,7 +72,7 @@ def with_computed(df: DataFrame, column: str, fields: dict[str, str],
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(first, SLICE_ROWS)
-                results = compute(part.column(column).to_pylist())
+                results = compute(_values(part.column(column)))
                 arrays = [part.column(c) for c in kept]
                 arrays += [pa.array(r, type=t) for r, t in zip(results, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *fields])
