@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrastat.llm.workers import share_package
 from terrastat.session import checkpoint_root
 
 # Links of a node with very many neighbours are joined in this many parts.
@@ -18,10 +22,28 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.withColumn("part", F.pmod(F.hash("other"), F.lit(PARTS)).cast("int")).join(least, ["node", "part"])
 
 
+def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of one partition replaced by links to the smallest id they reach there."""
+    root: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while root.setdefault(node, node) != node:
+            root[node] = root[root[node]]
+            node = root[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            low, high = sorted(map(find, ends))
+            root[high] = low
+    nodes = list(root)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(find, nodes), pa.int64())], names=["node", "other"])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); component is the smallest id reachable.
 
-    Alternates two steps until nothing changes: every node's larger neighbours
+    Each partition first unites its own links. Then two steps alternate until nothing changes: every node's larger neighbours
     move to its smallest neighbour, then its smaller ones do. The number of
     links never grows and each round cuts distances by a constant factor. Each
     round is checkpointed. Links with a null end or to the row itself count for nothing.
@@ -31,8 +53,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     def settled(df: DataFrame) -> DataFrame:
         return df.where("node <> other").distinct().checkpoint()
 
-    current = settled(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-                      .where(F.col("node").isNotNull()))
+    share_package(links.sparkSession)
+    current = settled(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+                      .distinct().mapInArrow(united, "node long, other long"))
     state = None
     while True:
         now = current.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()

@@ -50,8 +50,8 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.symbols = {byte: symbol for symbol, byte in byte_of_symbol().items()}
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.pieces = ChunkTable(self._encode_piece, limit=300_000)
-        self.words = ChunkTable(self._encode_word, limit=300_000)
+        self.pieces = ChunkTable(self._encode_piece, limit=400_000)
+        self.words = ChunkTable(self._encode_word, limit=500_000)
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a text without white space.
@@ -59,7 +59,7 @@ class WordTokenizer:
         Latin words need no more than lower case, so their pieces go straight
         to the tokenizer's model; any other text takes the whole tokenizer.
         """
-        if "<|" in word or not PLAIN.fullmatch(word) or not is_normalized("NFC", word):
+        if "<|" in word or not PLAIN.fullmatch(word) or not (word.isascii() or is_normalized("NFC", word)):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
 

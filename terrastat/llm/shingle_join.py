@@ -30,8 +30,8 @@ from terrastat.llm.workers import share_package
 from terrastat.session import fresh_folder
 from terrastat.sources.tables import read_table
 
-# Shingles are counted in this many cells; the counts (4 MB) go to every task.
-CELLS = 1 << 20
+# Shingles are counted in this many cells; the counts (8 MB) go to every task.
+CELLS = 1 << 21
 CELL_PARTS = 8
 # Rare shingles that two sets have to share before they are compared.
 SHARED = 4
@@ -215,12 +215,11 @@ def similar_texts(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     overlap = _ceil_div(F.col("x.size") + F.col("y.size"), percent)
     rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                    & ((F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.id") < F.col("y.id"))))
-                   & (F.col("x.size") * 100 >= F.col("y.size") * percent))
+                   & (F.col("x.size") * 100 >= F.col("y.size") * percent)
+                   # What can still be shared from here on; true for the first common shingles of similar sets.
+                   & (F.least(F.col("x.size") - F.col("x.position"), F.col("y.size") - F.col("y.position")) + SHARED - 1 >= overlap))
             .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-            .agg(enough("y.size").alias("enough"),
-                 # What can still be shared from the first common shingle on.
-                 F.max(F.least(F.col("x.size") - F.col("x.position"), F.col("y.size") - F.col("y.position")) >= overlap).alias("reach"))
-            .where("enough and reach").select("a", "b").checkpoint())
+            .agg(enough("y.size").alias("enough")).where("enough").select("a", "b").checkpoint())
     between = _linked(rest, texts, words, percent)
     for end in ("a", "b"):
         found = classes.toDF(end, "found")
