@@ -41,19 +41,20 @@ def age_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Parse the exports into a records table partitioned by kind (and by
     file, the unit of a load) plus a quarantine table.
 
-    Files already present in the records table are skipped; every file is
-    written with dynamic partition overwrite, so a rerun after a failure
-    replaces a file's records instead of duplicating them.
+    Files listed as finished are skipped. A file is listed only after its
+    records and its quarantined lines are stored, and each file replaces its
+    own partition, so a run stopped anywhere is completed by the next one.
     """
     out = out_dir or warehouse_for(spark, data_dir)
     table, quarantine_table = f"{out}/age_records", f"{out}/age_quarantine"
     lines = read_table(spark, data_dir, "age_sex_lines")
-    if path_exists(spark, table):
-        done = read_stored(spark, table, T.DataType.fromDDL(RECORD_SCHEMA)).select("file_name").distinct()
-        lines = lines.join(done, "file_name", "left_anti")
+    finished = f"{out}/age_files_finished"
+    if path_exists(spark, finished):
+        lines = lines.join(spark.read.schema("file_name string").parquet(finished).distinct(), "file_name", "left_anti")
     recs, quarantine = export_records(lines)
     overwrite_partitions(recs, table, ["kind", "file_name"])
     overwrite_partitions(quarantine, quarantine_table, ["file_name"])
+    lines.select("file_name").distinct().write.mode("append").parquet(finished)
     return read_stored(spark, table, T.DataType.fromDDL(RECORD_SCHEMA))
 
 

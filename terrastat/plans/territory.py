@@ -58,10 +58,10 @@ def cleaned_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_register(read_register(spark, data_dir)).distinct()
 
 
-def conflicting_codes(register: DataFrame, limit: int = 20) -> list[int]:
-    """Municipality codes that still have two different rows (at most ``limit``)."""
+def conflicting_codes(register: DataFrame) -> list[int]:
+    """All municipality codes that still have two different rows."""
     rows = (register.groupBy("munic_co").count().where(F.col("count") > 1)
-            .select("munic_co").orderBy("munic_co").limit(limit).collect())
+            .select("munic_co").orderBy("munic_co").collect())
     return [r.munic_co for r in rows]
 
 

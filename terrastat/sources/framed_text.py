@@ -38,8 +38,8 @@ QUARANTINE_SCHEMA = "file_name string, line_no int, kind string, line string, re
 
 _MAX_FIELDS = max(f for _, _, _, f in EXPORT_FAMILIES)
 _FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(_MAX_FIELDS))
-# A double-quoted CSV field, where "" stands for a quote.
-_QUOTED = r'"(?:[^"]|"")*"'
+# Quoted parts of a CSV line; a field with "" inside is two of them side by side.
+_QUOTED = r'"[^"]*"'
 
 
 def _family_column(value_of) -> Column:
@@ -81,10 +81,10 @@ def parse_data_lines(framed: DataFrame) -> DataFrame:
 
     typed = F.struct(
         F.col("_f.f0").try_cast("bigint").alias("munic_co"),
-        F.col("_f.f1").alias("munic_no"),
-        field(2, 3).alias("grid"),
+        F.coalesce("_f.f1", F.lit("")).alias("munic_no"),
+        F.coalesce(field(2, 3), F.lit("")).alias("grid"),
         field(3, 4).try_cast("int").alias("ano"),
-        field(4, 5).alias("sex"),
+        F.coalesce(field(4, 5), F.lit("")).alias("sex"),
         field(5, 6).try_cast("bigint").alias("pop"),
         F.when(F.col("_n") != F.col("n_fields"), F.lit("field_count"))
          .when(F.col("_f.f0").try_cast("bigint").isNull(), F.lit("munic_co"))
