@@ -50,8 +50,8 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.symbols = {byte: symbol for symbol, byte in byte_of_symbol().items()}
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.pieces = ChunkTable(self._encode_piece, limit=400_000)
-        self.words = ChunkTable(self._encode_word, limit=500_000)
+        self.pieces = ChunkTable(self._encode_piece, limit=800_000)
+        self.words = ChunkTable(self._encode_word, limit=1_000_000)
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a text without white space.
