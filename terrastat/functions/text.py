@@ -54,6 +54,16 @@ def remove_literals(col: Column, tokens: list[str]) -> Column:
     return out
 
 
+def remove_words(col: Column, words: list[str]) -> Column:
+    """Remove the words where they stand alone, between white space, commas or the text's ends."""
+    import re
+
+    out = col
+    for word in words:
+        out = F.regexp_replace(out, rf"(?U)(?<![^\s,]){re.escape(word)}(?![^\s,])", "")
+    return out
+
+
 def leading_integer(col: Column) -> Column:
     """The integer formed by the leading digits of a text, NULL if none."""
     digits = F.regexp_extract(col, r"^(\d+)", 1)

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
+def unit_array(levels: list[tuple[str, Column]]) -> Column:
+    """The (level, unit_code) pairs that a municipal row belongs to."""
+    return F.array(*[F.struct(F.lit(name).alias("level"), code.cast("bigint").alias("unit_code"))
+                     for name, code in levels])
+
+
 def rollup_hierarchy(facts: DataFrame, levels: list[tuple[str, Column]], keys: list[str],
                      value: str, leaf_level: str | None = None) -> DataFrame:
     """Sum ``value`` for every unit of every level, per ``keys``.
@@ -16,9 +22,7 @@ def rollup_hierarchy(facts: DataFrame, levels: list[tuple[str, Column]], keys: l
 
     Returns columns ``level, unit_code, *keys, value``.
     """
-    pairs = F.array(*[F.struct(F.lit(name).alias("level"), code.cast("bigint").alias("unit_code"))
-                      for name, code in levels])
-    expanded = facts.select(F.inline(pairs), *keys, value)
+    expanded = facts.select(F.inline(unit_array(levels)), *keys, value)
     summed = expanded.groupBy("level", "unit_code", *keys).agg(F.sum(value).alias("_s"))
     result = F.coalesce(F.col("_s"), F.lit(0))
     if leaf_level is not None:

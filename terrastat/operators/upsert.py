@@ -1,12 +1,11 @@
 """Merging revisions into a stored table: the newest row per key wins.
 
-The stored table is partitioned by a coarse column (for example the
-census year) and a hash bucket of the key.  A merge reads only the
-partitions its updates touch, keeps the newest row per key, and replaces
-just those partitions (dynamic partition overwrite), so the cost of a
-batch follows the batch, not the table.  Merging is idempotent and
-order-free: applying the same rows again, or any split of them, gives the
-same table.
+A merge only ever appends: of the incoming rows it stores those that are
+newer than every stored revision of their key, and readers pick the newest
+one. So a batch costs what it brings, and a merge stopped anywhere loses
+nothing that was stored; running it again adds what is missing. Merging is
+idempotent and order-free: applying the same rows again, or any split of
+them, gives the same table.
 """
 
 from __future__ import annotations
@@ -14,59 +13,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from terrastat.operators.dedupe import latest_per_key
-from terrastat.session import checkpoint_root
-from terrastat.sources.store import overwrite_partitions, path_exists
+from terrastat.sources.store import path_exists, read_stored, write_table
 
-BUCKET_COLUMN = "key_bucket"
+HASH = "row_hash"  # breaks ties between revisions of the same time
 
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], order_col: str) -> DataFrame:
+    """The newest stored row of every key, with the columns of ``schema``."""
+    return latest_per_key(read_stored(spark, path, schema), keys, order_col)
 
 
-def read_merged(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table with its original columns (the bucket left out)."""
-    fields = [f for f in schema.fields if f.name != BUCKET_COLUMN]
-    full = T.StructType(fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-    return spark.read.schema(full).parquet(path).select(*[f.name for f in fields])
-
-
-def _rank(df: DataFrame, order_col: str, cols: list[str]):
-    """The ordering used to pick the newest row: revision time, then a row hash."""
-    return F.struct(F.col(order_col), F.xxhash64(*cols))
-
-
-def merge_latest(updates: DataFrame, path: str, keys: list[str], order_col: str,
-                 partition_col: str, bucket_key: str, buckets: int = 8) -> None:
+def merge_latest(updates: DataFrame, path: str, keys: list[str], order_col: str, partition_col: str) -> None:
     """Upsert ``updates`` into the table at ``path`` (created if absent).
 
-    Only partitions where some incoming row beats the stored row of its
-    key (or adds a key) are rewritten; applying rows that are already
-    stored rewrites nothing.
+    ``partition_col``, one of the keys, partitions the table; of the stored
+    rows only the keys, times and hashes of partitions with updates are read.
     """
     spark = updates.sparkSession
-    checkpoint_root(spark)
-    schema = updates.schema
-    cols = schema.fieldNames()
-    newest = with_bucket(latest_per_key(updates, keys, order_col), bucket_key, buckets)
-    parts = [partition_col, BUCKET_COLUMN]
-    if not path_exists(spark, path):
-        overwrite_partitions(newest, path, parts)
-        return
-    stored = with_bucket(read_merged(spark, path, schema), bucket_key, buckets)
-    stored = stored.join(newest.select(*parts).distinct(), parts, "left_semi")
-    incoming = newest.select(*keys, *parts, _rank(newest, order_col, cols).alias("_new"))
-    current = stored.select(*keys, _rank(stored, order_col, cols).alias("_old"))
-    changed = (incoming.join(current, keys, "left")
-               .where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
-               .select(*parts).distinct())
-    # Materialise the few changed partitions before their files are replaced.
-    changed = changed.checkpoint(eager=True)
-    if changed.isEmpty():
-        return
-    merged = latest_per_key(
-        stored.join(changed, parts, "left_semi").drop(BUCKET_COLUMN)
-        .unionByName(newest.join(changed, parts, "left_semi").drop(BUCKET_COLUMN)),
-        keys, order_col)
-    merged = with_bucket(merged, bucket_key, buckets).checkpoint(eager=True)
-    overwrite_partitions(merged, path, parts)
+    newest = latest_per_key(updates, keys, order_col).withColumn(HASH, F.xxhash64(*updates.columns))
+    if path_exists(spark, path):
+        revision = F.struct(order_col, HASH)
+        schema = T.StructType(updates.schema.fields + [T.StructField(HASH, T.LongType())])
+        stored = (read_stored(spark, path, schema).select(*keys, order_col, HASH)
+                  .join(updates.select(partition_col).distinct(), partition_col, "left_semi")
+                  .groupBy(*keys).agg(F.max(revision).alias("_stored")))
+        newest = (newest.join(stored, keys, "left")
+                  .where(F.col("_stored").isNull() | (revision > F.col("_stored")))
+                  .select(*newest.columns))
+    newest.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
+def compact_merged(spark: SparkSession, path: str, target: str, schema: T.StructType, keys: list[str],
+                   order_col: str, partition_col: str) -> DataFrame:
+    """Write the newest rows alone to ``target``, a new folder to merge into from
+    then on. The old table stays as it is, so a stop on the way does no harm."""
+    rows = read_merged(spark, path, schema, keys, order_col)
+    return write_table(rows.withColumn(HASH, F.xxhash64(*schema.fieldNames())), target, [partition_col])

@@ -9,15 +9,20 @@ for regions, municipalities and states.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
-from pyspark.sql import types as T
 
 from terrastat.functions.categories import age_group_labels, ordinal_of
+from terrastat.functions.numbers import ratio
 from terrastat.functions.text import leading_integer
+from terrastat.operators.hierarchy import unit_array
+from terrastat.plans.population import unit_levels
 from terrastat.plans.territory import FOCUS_MESO, register_codes
 from terrastat.session import warehouse_for
-from terrastat.sources.framed_text import RECORD_SCHEMA, export_records
-from terrastat.sources.store import export_csv, overwrite_partitions, path_exists, read_stored, write_table
+from terrastat.sources.export_tables import read_records, store_exports
+from terrastat.sources.framed_text import export_records
+from terrastat.sources.store import export_csv, path_exists, write_table
 from terrastat.sources.tables import read_table
 
 UNKNOWN_AGE = "Idade ignorada"
@@ -28,6 +33,8 @@ LATEST_YEAR = 2022
 FOLDED_TO_TOP = ["80-84", "85-89", "90-94", "95-99", "100+"]
 TOP_GROUP = "80+"
 STRUCTURE_GROUPS = age_group_labels()  # '0-4', '5-9', ..., '75-79', '80+'
+# Positions, from 1, of the groups that begin working age and old age.
+FIRST_WORKING, FIRST_OLD = STRUCTURE_GROUPS.index("15-19") + 1, STRUCTURE_GROUPS.index("65-69") + 1
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,20 +49,17 @@ def age_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     file, the unit of a load) plus a quarantine table.
 
     Files listed as finished are skipped. A file is listed only after its
-    records and its quarantined lines are stored, and each file replaces its
-    own partition, so a run stopped anywhere is completed by the next one.
+    records and its quarantined lines are stored, so a run stopped anywhere is
+    completed by the next one.
     """
     out = out_dir or warehouse_for(spark, data_dir)
-    table, quarantine_table = f"{out}/age_records", f"{out}/age_quarantine"
     lines = read_table(spark, data_dir, "age_sex_lines")
     finished = f"{out}/age_files_finished"
     if path_exists(spark, finished):
         lines = lines.join(spark.read.schema("file_name string").parquet(finished).distinct(), "file_name", "left_anti")
-    recs, quarantine = export_records(lines)
-    overwrite_partitions(recs, table, ["kind", "file_name"])
-    overwrite_partitions(quarantine, quarantine_table, ["file_name"])
+    store_exports(lines, out, uuid.uuid4().hex[:12])
     lines.select("file_name").distinct().write.mode("append").parquet(finished)
-    return read_stored(spark, table, T.DataType.fromDDL(RECORD_SCHEMA))
+    return read_records(spark, out)
 
 
 # ---------------------------------------------------------------- harmonise and redistribute
@@ -78,21 +82,28 @@ def harmonize_age_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonize(records(spark, data_dir)).select("munic_co", "ano", "sex", "grid", "pop")
 
 
-def redistribute(harmonized: DataFrame) -> DataFrame:
-    """Spread each (municipality, year, sex) group's unknown-age count over
-    its known groups pro rata; groups hold one row per label, so the window
-    partitions stay small whatever the data size."""
+def spread_unknown(harmonized: DataFrame, keep_unplaced: bool = False) -> DataFrame:
+    """Spread each historic (municipality, year, sex) group's unknown-age count
+    over its known groups pro rata; later censuses stay as they are.
+
+    An unknown count without people of known age to follow is left out, or
+    kept as a row of its own with ``keep_unplaced``. Groups hold one row per
+    label, so the window partitions stay small whatever the data size."""
     group = Window.partitionBy("munic_co", "ano", "sex")
-    unknown = F.coalesce(F.col("grid") == UNKNOWN_AGE, F.lit(False))
+    unknown = F.coalesce((F.col("grid") == UNKNOWN_AGE) & (F.col("ano") < LATEST_YEAR), F.lit(False))
     ign = F.coalesce(F.sum(F.when(unknown, F.col("pop"))).over(group), F.lit(0))
     total = F.coalesce(F.sum(F.when(~unknown, F.col("pop"))).over(group), F.lit(0))
-    spread = (harmonized.where(F.col("ano") < LATEST_YEAR)
-              .select("*", unknown.alias("_unknown"), ign.alias("_ign"), total.alias("_total")))
-    pop = F.when(F.col("_total") > 0,
+    spread = harmonized.select("*", unknown.alias("_unknown"), ign.alias("_ign"), total.alias("_total"))
+    stays = ~F.col("_unknown") | ((F.col("_total") <= 0) & F.lit(keep_unplaced))
+    pop = F.when((F.col("_total") > 0) & (F.col("ano") < LATEST_YEAR),
                  F.col("pop") + F.col("_ign") * F.col("pop") / F.col("_total")
                  ).otherwise(F.col("pop").cast("double"))
-    return spread.where(~F.col("_unknown")).select("munic_co", "ano", "sex", "grid",
-                                                    pop.cast("double").alias("pop"))
+    return spread.where(stays).select("munic_co", "ano", "sex", "grid", pop.cast("double").alias("pop"))
+
+
+def redistribute(harmonized: DataFrame) -> DataFrame:
+    """The historic censuses with unknown ages spread."""
+    return spread_unknown(harmonized.where(F.col("ano") < LATEST_YEAR))
 
 
 def redistribute_unknown_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +113,7 @@ def redistribute_unknown_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def _structure_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redistributed historic rows and harmonised latest rows, stacked, with
     the structure's ordered age group (NULL for labels outside it)."""
-    harmonized = harmonize(records(spark, data_dir))
-    latest = (harmonized.where(F.col("ano") == LATEST_YEAR)
-              .select("munic_co", "ano", "sex", "grid", F.col("pop").cast("double").alias("pop")))
-    stacked = redistribute(harmonized).unionByName(latest)
+    stacked = spread_unknown(harmonize(records(spark, data_dir)).where(F.col("ano") <= LATEST_YEAR))
     ordinal = ordinal_of(F.col("grid"), STRUCTURE_GROUPS)
     return stacked.select("munic_co", "ano", "sex", F.when(ordinal.isNotNull(), F.col("grid")).alias("grid"),
                           ordinal.alias("grid_ord"), "pop")
@@ -157,15 +165,39 @@ def age_pyramid_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return pyramid_shares(states.drop("level"), "unit_code")
 
 
+def age_dependency_all_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children (under 15), people of working age and the elderly (65 and over)
+    of every territorial unit and census, with the dependency and ageing ratios.
+
+    Unknown ages are spread where possible and counted apart where not, so the
+    four counts of a unit add up to its population. Ratios of larger units are
+    ratios of sums, NULL when the divisor is 0."""
+    people = spread_unknown(harmonize(records(spark, data_dir)).where(F.col("ano") <= LATEST_YEAR), keep_unplaced=True)
+    ordinal = ordinal_of(F.col("grid"), STRUCTURE_GROUPS)
+    stage = (F.when(ordinal < FIRST_WORKING, "young").when(ordinal < FIRST_OLD, "working")
+             .when(ordinal >= FIRST_OLD, "old").otherwise("unknown"))
+    stages = ["young", "working", "old", "unknown"]
+    rows = people.withColumn("_stage", stage).join(register_codes(spark, data_dir), "munic_co")
+    units = rows.select(F.inline(unit_array(unit_levels())), F.col("ano").cast("int").alias("ano"), "_stage", "pop")
+    counts = units.groupBy("level", "unit_code", "ano").agg(
+        *[F.sum(F.when(F.col("_stage") == s, F.col("pop")).otherwise(0.0)).alias(s) for s in stages])
+    return counts.select("*", (100 * ratio(F.col("young") + F.col("old"), F.col("working"))).alias("dependency"),
+                         (100 * ratio(F.col("old"), F.col("young"))).alias("ageing"))
+
+
 # ---------------------------------------------------------------- exports with totals
 
 def _totals_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records(spark, data_dir).where(F.col("kind") == "totals")
 
 
-def build_age_table_by_sex(spark: SparkSession, data_dir: str, meso: int = FOCUS_MESO,
+def build_age_table_by_sex(spark: SparkSession, data_dir: str, meso: int | None = FOCUS_MESO,
                            top: int = 80) -> DataFrame:
-    codes = register_codes(spark, data_dir).where(F.col("meso_co") == meso).select("munic_co")
+    """The table of one mesoregion's municipalities, or of all with ``meso=None``."""
+    codes = register_codes(spark, data_dir)
+    if meso is not None:
+        codes = codes.where(F.col("meso_co") == meso)
+    codes = codes.select("munic_co")
     rows = (_totals_records(spark, data_dir).join(codes, "munic_co", "left_semi")
             .where(~F.coalesce(F.col("grid") == TOTAL_LABEL, F.lit(False))))
     lower = leading_integer(F.col("grid"))
@@ -186,14 +218,20 @@ def build_age_table_by_sex(spark: SparkSession, data_dir: str, meso: int = FOCUS
 
 
 def age_table_by_sex(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Focus municipalities by year and age group, one column per sex,
-    exported as CSV with one folder per municipality."""
+    """Focus municipalities by year and age group, one column per sex, stored
+    and exported as CSV with one folder per municipality."""
     out = out_dir or warehouse_for(spark, data_dir)
-    table = build_age_table_by_sex(spark, data_dir)
+    table = write_table(build_age_table_by_sex(spark, data_dir), f"{out}/age_table_by_sex")
     export_csv(table, f"{out}/export/age_table_by_sex", partition_by=["munic_co"])
     return table
 
 
+def age_table_by_sex_all_municipalities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every registered municipality by year and age group, one column per sex, stored."""
+    out = out_dir or warehouse_for(spark, data_dir)
+    return write_table(build_age_table_by_sex(spark, data_dir, meso=None), f"{out}/age_table_by_sex_all")
+
+
 def age_total_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published 'Total' lines against the sum of their age groups."""
     rows = _totals_records(spark, data_dir)
@@ -217,6 +255,8 @@ JOBS = (
     age_pyramid,
     age_structure_all_municipalities,
     age_pyramid_all_states,
+    age_dependency_all_units,
     age_table_by_sex,
+    age_table_by_sex_all_municipalities,
     age_total_consistency,
 )

@@ -52,7 +52,7 @@ def build_population_panel(spark: SparkSession, data_dir: str, meso: int = FOCUS
     # lies in the state; the country row is taken as published.
     wide = read_table(spark, data_dir, "population_wide")
     mu = wide.where((F.col("level") == "MU") & F.col("code").isNotNull()).distinct()
-    mu = mu.join(F.broadcast(focus_codes), "code", "left")
+    mu = mu.join(focus_codes, "code", "left")
     targets = F.array(
         F.when(F.col("_focus"), F.struct(F.lit(ORDEM_MUNICIPALITY).alias("ordem"),
                                          F.col("code").alias("ut_co"))),
@@ -76,7 +76,7 @@ def build_population_panel(spark: SparkSession, data_dir: str, meso: int = FOCUS
     # 2022 by residence: municipalities and their sum for the region; the
     # state's and the country's own rows as published.
     res = read_table(spark, data_dir, "residence_latest").distinct()
-    res = res.join(F.broadcast(focus_codes), "code", "left")
+    res = res.join(focus_codes, "code", "left")
     latest_cols = [f"{s}{LATEST_YEAR}" for s in SITS]
     targets = F.array(
         F.when(F.col("_focus"), F.struct(F.lit(ORDEM_MUNICIPALITY).alias("ordem"),

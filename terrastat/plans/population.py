@@ -17,7 +17,7 @@ Conventions shared by all jobs here:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from terrastat.functions.calendar import CENSUS_DATES, period_label, periods
 from terrastat.functions.numbers import ratio
@@ -112,6 +112,12 @@ def table_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- roll-up
 
+def unit_levels() -> list[tuple[str, Column]]:
+    """The levels with the register column that holds a municipality's unit."""
+    codes = [F.col(c) for c in ("munic_co", "micro_co", "meso_co", "imed_co", "inter_co", "uf_co")]
+    return list(zip(ROLLUP_LEVELS, [*codes, F.lit(COUNTRY_CODE)]))
+
+
 def territorial_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """(level, unit_code, year, sit, pop) for every unit of every level.
 
@@ -121,11 +127,7 @@ def territorial_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = register_codes(spark, data_dir)
     series = municipal_series(spark, data_dir)
     facts = series.join(codes, series.code == codes.munic_co, "inner")
-    levels = [("municipality", F.col("munic_co")), ("micro", F.col("micro_co")),
-              ("meso", F.col("meso_co")), ("imed", F.col("imed_co")),
-              ("inter", F.col("inter_co")), ("state", F.col("uf_co")),
-              ("country", F.lit(COUNTRY_CODE))]
-    rolled = rollup_hierarchy(facts.withColumnRenamed("ano", "year"), levels,
+    rolled = rollup_hierarchy(facts.withColumnRenamed("ano", "year"), unit_levels(),
                               ["year", "sit"], "pop", leaf_level="municipality")
     return rolled.select("level", "unit_code", F.col("year").cast("int").alias("year"), "sit",
                          F.col("pop").cast("bigint").alias("pop"))
@@ -302,6 +304,36 @@ def municipal_share_of_region_all(spark: SparkSession, data_dir: str) -> DataFra
     return shares.unionByName(totals)
 
 
+# Each level with the levels right above it.
+PARENT_LEVELS = [("municipality", "micro"), ("micro", "meso"), ("meso", "state"),
+                 ("municipality", "imed"), ("imed", "inter"), ("inter", "state"), ("state", "country")]
+
+
+def share_of_parent_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's percentage of its parent's population, at every level of the
+    register, per census and residence.
+
+    A unit spread over several parents has a row for each, with the people who
+    live in both, so the shares within a parent sum to 100. The share is NULL
+    when the unit's figure is missing or the parent has nobody.
+    """
+    unit = dict(unit_levels())
+    series = municipal_series(spark, data_dir)
+    facts = series.join(register_codes(spark, data_dir), series.code == F.col("munic_co"))
+    pairs = F.array(*[F.struct(F.lit(low).alias("level"), unit[low].cast("bigint").alias("unit_code"),
+                               F.lit(high).alias("parent_level"), unit[high].cast("bigint").alias("parent_code"))
+                      for low, high in PARENT_LEVELS])
+    keys = ["level", "unit_code", "parent_level", "parent_code", "year", "sit"]
+    summed = (facts.select(F.inline(pairs), F.col("ano").cast("int").alias("year"), "sit", "pop")
+              .groupBy(*keys).agg(F.sum("pop").cast("bigint").alias("pop")))
+    pop = F.when(F.col("level") == "municipality", F.col("pop")).otherwise(F.coalesce("pop", F.lit(0)))
+    # One row per unit is left here, so a parent's window stays small.
+    siblings = Window.partitionBy("level", "parent_level", "parent_code", "year", "sit")
+    parent_pop = F.coalesce(F.sum("pop").over(siblings), F.lit(0))
+    return (summed.select(*keys, pop.cast("bigint").alias("pop"), parent_pop.cast("bigint").alias("parent_pop"))
+            .withColumn("share", F.lit(100.0) * ratio(F.col("pop"), F.col("parent_pop"))))
+
+
 # The jobs of this module, each a function of (spark, data_dir).
 JOBS = (
     census_series_build,
@@ -316,4 +348,5 @@ JOBS = (
     population_extract_validation,
     growth_ranking_by_state,
     municipal_share_of_region_all,
+    share_of_parent_all_levels,
 )

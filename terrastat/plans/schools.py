@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from terrastat.functions.numbers import ratio, sentinel_as_zero
-from terrastat.functions.text import clean_name, remove_literals
+from terrastat.functions.text import clean_name, remove_literals, remove_words
 from terrastat.operators.dedupe import latest_per_key
+from terrastat.operators.hierarchy import unit_array
 from terrastat.operators.numbering import number_rows
 from terrastat.operators.upsert import merge_latest, read_merged
 from terrastat.plans.territory import FOCUS_MESO, cleaned_register
@@ -48,18 +49,32 @@ def microdata(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "school_microdata")
 
 
-def latest_revisions(records: DataFrame) -> DataFrame:
-    """Newest revision of each school-year (rows with a NULL key left out)."""
+def latest_revisions(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Newest revision of each school-year (rows with a NULL key left out).
+
+    With ``columns``, only these and the key are read and carried along.
+    """
     keyed = records.where(F.col("CO_ENTIDADE").isNotNull() & F.col("NU_ANO_CENSO").isNotNull())
+    if columns is not None:
+        keyed = keyed.select(*dict.fromkeys([*KEY, REVISION, *columns]))
     return latest_per_key(keyed, KEY, REVISION)
 
 
 # ---------------------------------------------------------------- derived columns
 
+def _street_and_number(street: Column, number: Column) -> Column:
+    return F.when(number.isNull(), street).otherwise(F.concat(street, F.lit(", "), number))
+
+
 def address(street: Column, number: Column) -> Column:
     """'street, number' (street alone without a number), minus the no-number tokens."""
-    joined = F.when(number.isNull(), street).otherwise(F.concat(street, F.lit(", "), number))
-    return remove_literals(joined, ADDRESS_REMOVALS)
+    return remove_literals(_street_and_number(street, number), ADDRESS_REMOVALS)
+
+
+def readable_address(street: Column, number: Column) -> Column:
+    """The same with the tokens removed only as words of their own, so 'RUA SNALA' keeps its name."""
+    joined = remove_literals(_street_and_number(street, number), ["º"])
+    return remove_words(joined, [t for t in ADDRESS_REMOVALS if t != "º"])
 
 
 def device_count(cols: list[str] = DEVICE_COLUMNS) -> Column:
@@ -82,30 +97,32 @@ def derived_columns() -> list[Column]:
 
 # ---------------------------------------------------------------- merged table
 
-def school_census_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         buckets: int = 8) -> DataFrame:
+def school_census_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all records into the stored school-year table (newest revision
     wins) and quarantine records without a key."""
     out = out_dir or warehouse_for(spark, data_dir)
     records = microdata(spark, data_dir)
     bad_key = F.col("CO_ENTIDADE").isNull() | F.col("NU_ANO_CENSO").isNull()
     write_table(records.where(bad_key), f"{out}/school_quarantine")
-    # The bucket count is part of the stored layout, hence of the table's name.
-    table = f"{out}/school_census_b{buckets}"
-    merge_latest(records.where(~bad_key), table, KEY, REVISION, "NU_ANO_CENSO", "CO_ENTIDADE", buckets)
-    return read_merged(spark, table, records.schema)
+    table = f"{out}/school_census"
+    merge_latest(records.where(~bad_key), table, KEY, REVISION, "NU_ANO_CENSO")
+    return read_merged(spark, table, records.schema, KEY, REVISION)
+
+
+# What the derived columns are computed from.
+DERIVED_FROM = [*CONSUMED, "QT_SALAS_UTILIZADAS", "DS_ENDERECO", "NU_ENDERECO"]
 
 
-def active_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active schools of every year with the derived columns."""
-    rows = latest_revisions(microdata(spark, data_dir)).where(
+def active_register(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Active schools of every year with the named and the derived columns."""
+    rows = latest_revisions(microdata(spark, data_dir), [*columns, *DERIVED_FROM]).where(
         F.col("TP_SITUACAO_FUNCIONAMENTO") == ACTIVE)
     return rows.select("*", *derived_columns())
 
 
 def school_register_all_years(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or warehouse_for(spark, data_dir)
-    reg = active_register(spark, data_dir).select(
+    reg = active_register(spark, data_dir, ["CO_MUNICIPIO"]).select(
         "CO_ENTIDADE", "NU_ANO_CENSO", "CO_MUNICIPIO", "PROP_SALAS_CLIMATIZADAS",
         "PROP_SALAS_ACESSIVEIS", "QT_COMP_TABLET", "endereco")
     return write_table(reg, f"{out}/school_register_all_years", partition_by=["NU_ANO_CENSO"])
@@ -200,8 +217,8 @@ def school_geocode(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def geocode_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of active school-years whose address the gazetteer resolves."""
-    reg = active_register(spark, data_dir).select("CO_MUNICIPIO", "NU_ANO_CENSO", "endereco",
-                                                   "NO_MUNICIPIO", "NO_UF", "CO_CEP")
+    named = ["CO_MUNICIPIO", "NO_MUNICIPIO", "NO_UF", "CO_CEP"]
+    reg = active_register(spark, data_dir, named).select(*named, "NU_ANO_CENSO", "endereco")
     keys = read_table(spark, data_dir, "gazetteer").select(*[g for _, g in ADDRESS_KEYS]).distinct()
     keys = keys.withColumn("_hit", F.lit(1))
     joined = reg.join(keys, _address_match(reg, keys), "left")
@@ -226,10 +243,9 @@ def school_address_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- indicators and validation
 
-def school_indicators_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+def _indicators(schools: DataFrame, keys: list[str]) -> DataFrame:
     """Active schools, rooms in use, climatised and accessible room shares
-    and devices per municipality and census year."""
-    reg = active_register(spark, data_dir)
+    (ratios of sums) and devices per group."""
     used = F.col("QT_SALAS_UTILIZADAS")
 
     def share(part: str) -> Column:
@@ -238,13 +254,81 @@ def school_indicators_by_municipality(spark: SparkSession, data_dir: str) -> Dat
         den = F.sum(F.when(both, used))
         return F.lit(100.0) * ratio(num, den)
 
-    agg = reg.groupBy("CO_MUNICIPIO", "NU_ANO_CENSO").agg(
+    return schools.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_schools"),
         F.coalesce(F.sum(used), F.lit(0)).cast("bigint").alias("rooms_used"),
         share("QT_SALAS_UTILIZA_CLIMATIZADAS").alias("pct_climatizadas"),
         share("QT_SALAS_UTILIZADAS_ACESSIVEIS").alias("pct_acessiveis"),
         F.sum("QT_COMP_TABLET").cast("bigint").alias("devices"))
-    return agg
+
+
+def school_indicators_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The infrastructure indicators per municipality and census year."""
+    return _indicators(active_register(spark, data_dir, ["CO_MUNICIPIO"]), ["CO_MUNICIPIO", "NU_ANO_CENSO"])
+
+
+def school_indicators_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The infrastructure indicators per microregion, mesoregion and state and census year."""
+    levels = {"micro": "CO_MICRORREGIAO", "meso": "CO_MESORREGIAO", "state": "CO_UF"}
+    schools = active_register(spark, data_dir, list(levels.values()))
+    units = unit_array([(level, F.col(code)) for level, code in levels.items()])
+    rows = schools.select(F.inline(units), "NU_ANO_CENSO", "QT_COMP_TABLET", "QT_SALAS_UTILIZADAS",
+                          "QT_SALAS_UTILIZA_CLIMATIZADAS", "QT_SALAS_UTILIZADAS_ACESSIVEIS")
+    return (_indicators(rows, ["level", "unit_code", "NU_ANO_CENSO"])
+            .withColumn("devices", F.coalesce("devices", F.lit(0).cast("bigint"))))
+
+
+def status_changes(rows: DataFrame) -> DataFrame:
+    """Schools active, opened and closed per municipality and census year, from one row per school-year.
+
+    A school that moves closes in one municipality and opens in the other. The
+    first census has nothing to compare with: its changes are NULL.
+    """
+    # One value per census, so the years fit in the plan itself.
+    years = sorted(r[0] for r in rows.select("NU_ANO_CENSO").distinct().collect())
+    if not years:
+        years = [None]
+    following = F.element_at(F.array(*[F.lit(y) for y in [*years[1:], None]]),
+                             F.array_position(F.array(*[F.lit(y) for y in years]), F.col("NU_ANO_CENSO")).cast("int"))
+    active = rows.where(F.col("TP_SITUACAO_FUNCIONAMENTO") == ACTIVE)
+    seen = active.select("CO_ENTIDADE", "CO_MUNICIPIO", F.inline(F.array(
+        F.struct(F.col("NU_ANO_CENSO"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+        F.struct(following.alias("NU_ANO_CENSO"), F.lit(0).alias("now"), F.lit(1).alias("before")))))
+    per_school = (seen.where(F.col("NU_ANO_CENSO").isNotNull()).groupBy("CO_ENTIDADE", "CO_MUNICIPIO", "NU_ANO_CENSO")
+                  .agg(F.max("now").alias("now"), F.max("before").alias("before")))
+    grid = active.select("CO_MUNICIPIO").distinct().select(
+        F.lit(None).cast("bigint").alias("CO_ENTIDADE"), "CO_MUNICIPIO",
+        F.explode(F.array(*[F.lit(y).cast("int") for y in years])).alias("NU_ANO_CENSO"),
+        F.lit(0).alias("now"), F.lit(0).alias("before"))
+
+    def change(more: str, less: str) -> Column:
+        counted = F.sum(F.when(F.col(more) > F.col(less), 1).otherwise(0))
+        return F.when(F.col("NU_ANO_CENSO") != years[0], counted).cast("bigint")
+
+    return per_school.unionByName(grid).groupBy("CO_MUNICIPIO", "NU_ANO_CENSO").agg(
+        F.sum("now").cast("bigint").alias("n_active"), change("now", "before").alias("n_opened"),
+        change("before", "now").alias("n_closed"))
+
+
+def school_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schools opened and closed between consecutive censuses, per municipality."""
+    return status_changes(latest_revisions(microdata(spark, data_dir), ["CO_MUNICIPIO", "TP_SITUACAO_FUNCIONAMENTO"]))
+
+
+def school_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every school ever recorded, as its latest census describes it, with the years covered; stored."""
+    out = out_dir or warehouse_for(spark, data_dir)
+    described = ["NO_ENTIDADE", "CO_MUNICIPIO", "TP_SITUACAO_FUNCIONAMENTO", "DS_ENDERECO", "NU_ENDERECO",
+                 "NO_BAIRRO", "CO_CEP"]
+    year = F.col("NU_ANO_CENSO")
+    schools = latest_revisions(microdata(spark, data_dir), described).groupBy("CO_ENTIDADE").agg(
+        F.min(year).alias("first_year"), F.max(year).alias("last_year"), F.count(year).cast("int").alias("n_years"),
+        F.max_by(F.struct(*described), year).alias("_last"))
+    rows = schools.select("CO_ENTIDADE", "first_year", "last_year", "n_years", "_last.*").select(
+        "CO_ENTIDADE", "NO_ENTIDADE", "CO_MUNICIPIO", "first_year", "last_year", "n_years",
+        F.col("TP_SITUACAO_FUNCIONAMENTO").eqNullSafe(ACTIVE).alias("active"),
+        readable_address(F.col("DS_ENDERECO"), F.col("NU_ENDERECO")).alias("endereco"), "NO_BAIRRO", "CO_CEP")
+    return write_table(rows, f"{out}/school_directory")
 
 
 def schools_unknown_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,5 +369,8 @@ JOBS = (
     geocode_match_rate,
     school_address_ids,
     school_indicators_by_municipality,
+    school_indicators_by_region,
+    school_status_changes,
+    school_directory,
     schools_unknown_municipality,
 )

@@ -94,19 +94,19 @@ def register_hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # One expansion covers every "one value per code" rule: a level's name,
     # and the parent of microregions and immediate regions.
-    checks = [F.struct(F.lit("two_names_" + lvl).alias("rule"), F.col(code).alias("code"),
+    checks = [F.struct(F.lit("two_names_" + lvl).alias("rule"), F.lit(lvl).alias("lvl"), F.col(code).alias("code"),
                        F.col(name).alias("attr")) for lvl, code, name in LEVELS]
     checks += [
-        F.struct(F.lit("two_parents").alias("rule"), F.col("micro_co").alias("code"),
+        F.struct(F.lit("two_parents").alias("rule"), F.lit("micro").alias("lvl"), F.col("micro_co").alias("code"),
                  F.col("meso_co").cast("string").alias("attr")),
-        F.struct(F.lit("two_parents").alias("rule"), F.col("imed_co").alias("code"),
+        F.struct(F.lit("two_parents").alias("rule"), F.lit("imed").alias("lvl"), F.col("imed_co").alias("code"),
                  F.col("inter_co").cast("string").alias("attr")),
     ]
     per_code = (reg.select(F.inline(F.array(*checks)))
-                .groupBy("rule", "code")
+                .groupBy("rule", "lvl", "code")
                 .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("attr").alias("d"))
                 .where(F.col("d") > 1)
-                .select("rule", "code", "n"))
+                .groupBy("rule", "code").agg(F.sum("n").alias("n")))
 
     duplicates = (reg.groupBy(*REGISTER_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
                   .where(F.col("c") > 1)

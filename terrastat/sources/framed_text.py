@@ -14,12 +14,8 @@ parallelises like many small ones.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column, DataFrame, functions as F
 
-from terrastat.session import ship_with_tasks
-
 FOOTER_TOKEN = "Fonte:"
 
 # Export families recognised by file-name prefix: (prefix, kind, preamble
@@ -58,12 +54,16 @@ def classify_files(lines: DataFrame) -> DataFrame:
             .where(F.col("kind").isNotNull()))
 
 
+def first_footers(lines: DataFrame) -> DataFrame:
+    """The number of each file's first footer line, for files that have one."""
+    return (lines.where(F.col("line").contains(FOOTER_TOKEN))
+            .groupBy("file_name").agg(F.min("line_no").alias("footer")))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after each file's preamble and before its first footer line."""
     classified = classify_files(lines)
-    footers = (classified.where(F.col("line").contains(FOOTER_TOKEN))
-               .groupBy("file_name").agg(F.min("line_no").alias("footer")))
-    framed = classified.join(footers, "file_name", "left")
+    framed = classified.join(first_footers(classified), "file_name", "left")
     return framed.where((F.col("line_no") > F.col("preamble"))
                         & (F.col("footer").isNull() | (F.col("line_no") < F.col("footer"))))
 
@@ -107,14 +107,3 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def export_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) of a table of export lines."""
     return split_parsed(parse_data_lines(data_lines(lines)))
-
-
-def family_of(file_name: str) -> tuple[str, int, int] | None:
-    """(kind, preamble lines, fields) of a file name, or None for other files."""
-    for prefix, kind, preamble, fields in EXPORT_FAMILIES:
-        if file_name.startswith(prefix):
-            return kind, preamble, fields
-    return None
-
-
-ship_with_tasks(sys.modules[__name__])

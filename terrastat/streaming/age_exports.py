@@ -1,98 +1,37 @@
 """Streaming ingest of age-sex export lines.
 
-Lines of export files arrive in any order and batching, possibly more
-than once.  A data line is known to be a data line once every earlier
-line of its file has arrived and none of them is the source footer, so a
-per-file state keeps the longest complete prefix of line numbers (the
-frontier) and the lines waiting beyond it.  Each micro-batch advances the
-frontier, emits the newly settled data lines, and stops a file at its
-first footer line; later lines of that file are ignored.  Line numbers of
-an export are consecutive from 1, so every line settles once all lines
-have arrived, with or without a footer.
-
-The emitted lines are parsed exactly as the batch ingest parses them and
-merged by (file_name, line_no) into the same records and quarantine tables.
+Lines of export files arrive in any order and batching, with gaps in their
+numbers and possibly more than once. Every micro-batch parses and stores its
+lines at once, as the batch ingest does. A footer that arrives late takes the
+records after it out of the table again, because readers of the table stop
+each file at its first footer. No state is kept between micro-batches.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import hashlib
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession
 
-from terrastat.session import ship_with_tasks
-from terrastat.sources.framed_text import (FOOTER_TOKEN, RECORD_SCHEMA, classify_files, family_of,
-                                           parse_data_lines, split_parsed)
-from terrastat.sources.store import path_exists, read_stored
-from terrastat.streaming.sinks import merge_new_keys, run_available
+from terrastat.sources.export_tables import read_records, store_exports
+from terrastat.streaming.sinks import run_available
 
 LINES_SCHEMA = "file_name string, line_no int, line string"
-_STATE_SCHEMA = "frontier int, done boolean, pending_no array<int>, pending_line array<string>"
-_OUTPUT_SCHEMA = "file_name string, line_no int, line string"
-
-
-def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one file's frontier and emit its newly settled data lines."""
-    file_name = key[0]
-    family = family_of(file_name)
-    if state.exists:
-        frontier, done, nos, texts = state.get
-        pending = dict(zip(nos or [], texts or []))
-    else:
-        frontier, done, pending = 0, False, {}
-    for pdf in batches:
-        if done:
-            continue
-        for no, text in zip(pdf["line_no"].tolist(), pdf["line"].tolist()):
-            if no is not None and no > frontier:
-                pending.setdefault(int(no), text)
-    out_no, out_line = [], []
-    preamble = family[1] if family else 0
-    while not done and frontier + 1 in pending:
-        frontier += 1
-        text = pending.pop(frontier)
-        if text is not None and FOOTER_TOKEN in text:
-            done = True
-            pending = {}
-        elif frontier > preamble:
-            out_no.append(frontier)
-            out_line.append(text)
-    state.update((frontier, done, list(pending.keys()), list(pending.values())))
-    yield pd.DataFrame({"file_name": [file_name] * len(out_no), "line_no": out_no, "line": out_line})
-
-
-def settled_lines(lines: DataFrame) -> DataFrame:
-    """Stream of data lines, each emitted once, in no particular order."""
-    known = classify_files(lines).select("file_name", "line_no", "line")
-    return known.groupBy("file_name").applyInPandasWithState(
-        _settle, _OUTPUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def run_age_export_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int = 100, state_partitions: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = 100, shuffle_partitions: int | None = None) -> DataFrame:
     """Ingest every line file available under ``source_dir`` and return the
     records table (shared with the batch ingest)."""
-    table, quarantine_table = f"{out_dir}/age_records", f"{out_dir}/age_quarantine"
     lines = (spark.readStream.schema(LINES_SCHEMA)
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    parsed = parse_data_lines(classify_files(settled_lines(lines)))
+    stream = hashlib.sha1(checkpoint_dir.encode("utf-8")).hexdigest()[:10]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        records, quarantine = split_parsed(batch)
-        merge_new_keys(records, table, ["file_name", "line_no"], ["kind", "file_name"])
-        merge_new_keys(quarantine, quarantine_table, ["file_name", "line_no"], ["file_name"])
+        store_exports(batch, out_dir, f"{stream}-{batch_id}")
         batch.unpersist()
 
-    run_available(parsed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir),
-                  spark, state_partitions)
-    schema = T.DataType.fromDDL(RECORD_SCHEMA)
-    if not path_exists(spark, table):  # nothing has settled yet
-        return spark.createDataFrame([], schema)
-    return read_stored(spark, table, schema)
-
-
-ship_with_tasks(sys.modules[__name__])
+    run_available(lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir),
+                  spark, shuffle_partitions)
+    return read_records(spark, out_dir)

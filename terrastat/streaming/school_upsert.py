@@ -1,7 +1,7 @@
 """Streaming upsert of school census records.
 
 Records and late revisions arrive in any order.  Each micro-batch is
-merged into the stored school-year table with the same partition-scoped
+merged into the stored school-year table with the same appending
 merge as the batch job: the newest ``TS_ATUALIZACAO`` per school-year
 wins, so an older revision arriving later never replaces a newer row, and
 a replayed batch changes nothing.  Records without a key go to a
@@ -21,8 +21,8 @@ REVISION = "TS_ATUALIZACAO"
 
 
 def run_school_stream(spark: SparkSession, source_dir: str, schema, table: str, quarantine_table: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 100, buckets: int = 8,
-                      state_partitions: int | None = None) -> DataFrame:
+                      checkpoint_dir: str, max_files_per_trigger: int = 100,
+                      shuffle_partitions: int | None = None) -> DataFrame:
     """Upsert every record file available under ``source_dir`` into ``table``."""
     records = (spark.readStream.schema(schema)
                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
@@ -36,11 +36,11 @@ def run_school_stream(spark: SparkSession, source_dir: str, schema, table: str,
                                  ["micro_batch"])
         good = batch.where(~bad_key)
         if not good.isEmpty():
-            merge_latest(good, table, KEY, REVISION, "NU_ANO_CENSO", "CO_ENTIDADE", buckets)
+            merge_latest(good, table, KEY, REVISION, "NU_ANO_CENSO")
         batch.unpersist()
 
     run_available(records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir),
-                  spark, state_partitions)
+                  spark, shuffle_partitions)
     if not path_exists(spark, table):  # no keyed record has arrived yet
         return spark.createDataFrame([], schema)
-    return read_merged(spark, table, schema)
+    return read_merged(spark, table, schema, KEY, REVISION)

@@ -1,42 +1,18 @@
-"""Idempotent micro-batch sinks: merge a batch into a stored table by key."""
+"""Running a stream over everything that has arrived."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 
-from terrastat.session import checkpoint_root
-from terrastat.sources.store import overwrite_partitions, path_exists, read_stored
-
-
-def merge_new_keys(batch: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
-    """Add the batch's rows to the table, one row per key.
-
-    Only the partitions the batch touches are read and replaced, so a batch
-    costs what it touches; replaying a batch leaves the table unchanged.
-    """
-    spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    merged = batch
-    if path_exists(spark, path):
-        touched = batch.select(*partition_by).distinct()
-        stored = read_stored(spark, path, batch.schema).join(touched, partition_by, "left_semi")
-        checkpoint_root(spark)
-        merged = stored.unionByName(batch).dropDuplicates(keys).checkpoint(eager=True)
-    overwrite_partitions(merged.dropDuplicates(keys), path, partition_by)
-
-
-def run_available(stream_writer, spark, state_partitions: int | None = None) -> None:
+def run_available(stream_writer, spark, shuffle_partitions: int | None = None) -> None:
     """Process everything available now, in as many micro-batches as the
     source allows, and wait for the end.
 
-    ``state_partitions`` (default: the cluster's parallelism) sets how many
-    partitions a new query's state is spread over; a restarted query keeps
-    the count recorded in its checkpoint.
+    ``shuffle_partitions`` (default: the cluster's parallelism) is the number
+    of partitions that a micro-batch shuffles into.
     """
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(shuffle_partitions or spark.sparkContext.defaultParallelism))
     try:
         query = stream_writer.trigger(availableNow=True).start()
         query.awaitTermination()

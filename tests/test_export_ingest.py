@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from terrastat.plans import age, territory
+from terrastat.sources import export_tables
 from terrastat.sources.framed_text import export_records
 
 LINES = "file_name string, line_no int, line string"
@@ -22,23 +23,23 @@ def stored(spark, tmp_path) -> str:
     return f"{tmp_path}/in"
 
 
-@pytest.mark.parametrize("writes", [0, 1])
+@pytest.mark.parametrize("writes", [0, 1, 2])
 def test_a_stopped_ingest_is_completed_by_the_next(spark, tmp_path, monkeypatch, writes):
-    folder, write, done = stored(spark, tmp_path), age.overwrite_partitions, []
+    folder, write, done = stored(spark, tmp_path), export_tables.overwrite_partitions, []
 
     def stops(*args):
         if len(done) == writes:
             raise RuntimeError("stopped")
         done.append(write(*args))
 
-    monkeypatch.setattr(age, "overwrite_partitions", stops)
+    monkeypatch.setattr(export_tables, "overwrite_partitions", stops)
     with pytest.raises(RuntimeError):
         age.age_export_ingest(spark, folder, f"{tmp_path}/out")
-    monkeypatch.setattr(age, "overwrite_partitions", write)
+    monkeypatch.setattr(export_tables, "overwrite_partitions", write)
     for _ in range(2):
         records = age.age_export_ingest(spark, folder, f"{tmp_path}/out")
         assert sorted(r.munic_co for r in records.collect()) == [1, 2]
-        assert [r.line for r in spark.read.parquet(f"{tmp_path}/out/age_quarantine").collect()] == ["broken"]
+        assert [r.line for r in export_tables.read_quarantine(spark, f"{tmp_path}/out").collect()] == ["broken"]
 
 
 def test_long_quoted_and_empty_fields(spark):

@@ -51,16 +51,16 @@ def test_upsert_is_idempotent_and_order_free(spark, tmp_path):
           .withColumn("ts", F.timestamp_seconds("t")).drop("t"))
     expected = sorted(tuple(r) for r in latest_per_key(df, ["k", "y"], "ts").collect())
     one = str(tmp_path / "one")
-    merge_latest(df, one, ["k", "y"], "ts", "y", "k", buckets=4)
-    merge_latest(df, one, ["k", "y"], "ts", "y", "k", buckets=4)
-    assert sorted(tuple(r) for r in read_merged(spark, one, df.schema).collect()) == expected
+    merge_latest(df, one, ["k", "y"], "ts", "y")
+    merge_latest(df, one, ["k", "y"], "ts", "y")
+    assert sorted(tuple(r) for r in read_merged(spark, one, df.schema, ["k", "y"], "ts").collect()) == expected
     # Newest rows first, older ones later: the older ones never win.
     split = str(tmp_path / "split")
     newest = df.orderBy(F.col("ts").desc())
     first = newest.limit(150)
-    merge_latest(first, split, ["k", "y"], "ts", "y", "k", buckets=4)
-    merge_latest(df.exceptAll(first), split, ["k", "y"], "ts", "y", "k", buckets=4)
-    assert sorted(tuple(r) for r in read_merged(spark, split, df.schema).collect()) == expected
+    merge_latest(first, split, ["k", "y"], "ts", "y")
+    merge_latest(df.exceptAll(first), split, ["k", "y"], "ts", "y")
+    assert sorted(tuple(r) for r in read_merged(spark, split, df.schema, ["k", "y"], "ts").collect()) == expected
 
 
 @pytest.mark.parametrize("groups", [
