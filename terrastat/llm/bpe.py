@@ -51,14 +51,21 @@ class UnevenSpace(Exception):
     """A space next to other white space, where a text can't be cut at every space."""
 
 
-class Match:
-    """What the automaton has matched at a position, with the tokens that end there, longest first."""
+class Match(dict):
+    """What the automaton has matched at a position, with the tokens that end there, longest first.
 
-    __slots__ = ("after", "length", "state", "tokens")
+    Leads from each byte to the next match, which ``follow`` finds on first use.
+    """
+
+    __slots__ = ("follow", "length", "state", "tokens")
 
-    def __init__(self, state: int, length: int, tokens: list[tuple[int, int]]):
-        self.state, self.length, self.tokens = state, length, tokens
-        self.after: dict[int, Match] = {}
+    def __init__(self, follow, state: int, length: int, tokens: list[tuple[int, int]]):
+        super().__init__()
+        self.follow, self.state, self.length, self.tokens = follow, state, length, tokens
+
+    def __missing__(self, byte: int) -> Match:
+        self[byte] = found = self.follow(self, byte)
+        return found
 
 
 class BytePairCodec:
@@ -72,15 +79,22 @@ class BytePairCodec:
         def raw(symbols: str) -> bytes:
             return bytes(as_byte[s] for s in symbols)
 
-        ids = {raw(token): n for token, n in content["model"]["vocab"].items()}
-        merges = [m if isinstance(m, list) else m.split(" ") for m in content["model"]["merges"]]
-        self.rank = {(raw(a), raw(b)): n for n, (a, b) in enumerate(merges)}
-        self.ids = ids
+        self.ids = {raw(token): n for token, n in content["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special_cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.bytes_of = {n: token for token, n in ids.items()}
+        self.bytes_of = {n: token for token, n in self.ids.items()}
         self.bytes_of |= {n: text.encode("utf-8") for text, n in self.special.items()}
-        self.start = Match(0, 0, [])
+        self.rank: dict[int, int] = {}  # of a merge, by its two tokens
+        self.made = {n: -1 for token, n in self.ids.items() if len(token) == 1}  # rank of the merge that makes a token
+        self.halves: dict[int, tuple[int, int]] = {}
+        for rank, merge in enumerate(content["model"]["merges"]):
+            left, right = map(raw, merge if isinstance(merge, list) else merge.split(" "))
+            token, left, right = self.ids[left + right], self.ids[left], self.ids[right]
+            # Of several merges that could make a token, one does.
+            if left in self.made and right in self.made and token not in self.made and self._fits(left << 16 | right):
+                self.made[token], self.halves[token] = rank, (left, right)
+            self.rank[left << 16 | right] = rank
+        self.start = Match(self._follow, 0, 0, [])
         self.matches = {(0, 0): self.start}
         self.fits = ChunkTable(self._fits, limit=600_000, longest=None)
         self.pieces = ChunkTable(self._encode_piece, limit=200_000)
@@ -94,26 +108,34 @@ class BytePairCodec:
 
     @cached_property
     def automaton(self) -> SuffixAutomaton:
-        return SuffixAutomaton({token: n for token, n in self.ids.items() if self._merge(token) == [token]})
-
-    def _merge(self, text: bytes) -> list[bytes]:
-        """Byte-pair merging as defined: the best-ranked neighbours join first."""
-        parts = [text[i:i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            rank, at = min((self.rank.get(pair, len(self.rank)), i)
-                           for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.rank):
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        return SuffixAutomaton({self.bytes_of[n]: n for n in self.made})
 
     def _fits(self, pair: int) -> bool:
-        """Whether the token in the low 16 bits can follow the one above them."""
-        pair = [self.bytes_of[n] for n in (pair >> 16, pair & 0xFFFF) if n != BEGIN]
-        return self._merge(b"".join(pair)) == pair
+        """Whether the token in the low 16 bits can follow the one above them.
+
+        Takes back the merges at the border, latest first. The tokens can't
+        stand side by side if two parts that met there would have merged with
+        each other before they merged within their own tokens.
+        """
+        left, right = pair >> 16, pair & 0xFFFF
+        if left == BEGIN:
+            return True
+        rank, made, halves = self.rank, self.made, self.halves
+        left_until = right_until = never = len(self.bytes_of) + len(rank)
+        while True:
+            across = rank.get(left << 16 | right, never)
+            # Of equal merges, the leftmost comes first.
+            if across < left_until and across <= right_until and across < never:
+                return False
+            if made[left] > made[right]:
+                left_until, left = made[left], halves[left][1]
+            elif made[right] >= 0:
+                right_until, right = made[right], halves[right][0]
+            else:
+                return True
 
     def _follow(self, node: Match, byte: int) -> Match:
-        """The longest match after one more byte, remembered at ``node``."""
+        """The longest match after one more byte."""
         automaton, state, length = self.automaton, node.state, node.length
         while state and byte not in automaton.moves[state]:
             state = automaton.link[state]
@@ -125,18 +147,17 @@ class BytePairCodec:
             while whole:
                 tokens.append((automaton.value[whole], automaton.size[whole]))
                 whole = automaton.whole[automaton.link[whole]]
-            self.matches[state, length] = Match(state, length, tokens)
-        node.after[byte] = self.matches[state, length]
-        return node.after[byte]
+            self.matches[state, length] = Match(self._follow, state, length, tokens)
+        return self.matches[state, length]
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
         text = piece.encode("utf-8")
-        fits, last, node = self.fits, [BEGIN << 16] * (len(text) + 1), self.start
+        fits, last, node = self.fits, [BEGIN << 16], self.start
         for end, byte in enumerate(text, 1):
-            node = node.after.get(byte) or self._follow(node, byte)
+            node = node[byte]
             for token, size in node.tokens:
-                if size == end or fits[last[end - size] | token]:
-                    last[end] = token << 16
+                if fits[last[end - size] | token]:
+                    last.append(token << 16)
                     break
             else:
                 raise ValueError(f"the vocabulary has no token for byte {byte}")
@@ -144,7 +165,8 @@ class BytePairCodec:
         while end:
             found.append(last[end] >> 16)
             end -= len(self.bytes_of[found[-1]])
-        return tuple(reversed(found))
+        found.reverse()
+        return tuple(found)
 
     def _encode_chunk(self, chunk: str) -> bytes:
         ids = array("i")

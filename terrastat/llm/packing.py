@@ -19,7 +19,6 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +32,10 @@ from terrastat.sources.tables import read_table
 
 PIECE_SCHEMA = ("start long, length long, ids binary, doc_tokens long, "
                 "sequence_id long, offset long")
-# The tokenizer's split of lower-case text, and the words for which that and lower case are all it does.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-PLAIN = re.compile(r"[\n!-~\u00a1-\u012f\u0131-\u017e]*")
+# Words for which lower case and a split into letters, single digits and signs are all the tokenizer does.
+PLAIN = re.compile(r"[!-~\u00a1-\u012f\u0131-\u017e]*")
+LETTERS, DIGITS = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u017e", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^{LETTERS}{DIGITS}]+")
 # Sequence numbers of a partition follow its number times this.
 PER_PARTITION = 1 << 40
 
@@ -59,17 +59,21 @@ class WordTokenizer:
         Latin words need no more than lower case, so their pieces go straight
         to the tokenizer's model; any other text takes the whole tokenizer.
         """
+        if word.isascii() and word.isalpha():
+            return self._ids(word.lower())
         if "<|" in word or not PLAIN.fullmatch(word) or not (word.isascii() or is_normalized("NFC", word)):
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(word.lower())))
 
     def _encode_piece(self, piece: str) -> bytes:
-        symbols = piece.encode("utf-8").decode("latin-1").translate(self.symbols)
+        return self._ids(piece.encode("utf-8").decode("latin-1").translate(self.symbols))
+
+    def _ids(self, symbols: str) -> bytes:
         return array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text, then the end id; null counts as empty."""
-        return [np.frombuffer(b"".join([*map(self.words.__getitem__, (text or "").split(" ")), self.end]), dtype="<u4")
+        return [np.frombuffer(b"".join([*map(self.words.__getitem__, (text or "").replace("\n", " ").split(" ")), self.end]), dtype="<u4")
                 for text in texts]
 
 
