@@ -45,26 +45,66 @@ def byte_of_symbol() -> dict[str, int]:
 
 # Stands for the token before the first one; ids of a vocabulary lie below it.
 BEGIN = 0xFFFF
+# Slots that remember tested token pairs (16 MB).
+PAIR_SLOTS = 1 << 21
+# Words of up to so many characters are encoded together, so many pieces at a time.
+LEARNT = 32
+BATCH = 16_384
 
 
 class UnevenSpace(Exception):
     """A space next to other white space, where a text can't be cut at every space."""
 
 
-class Match(dict):
-    """What the automaton has matched at a position, with the tokens that end there, longest first.
+class Matches:
+    """Positions that the automaton can reach, numbered as they come up, as tables for many pieces at once.
 
-    Leads from each byte to the next match, which ``follow`` finds on first use.
+    ``step`` leads from a position and a byte to the next position (-1: not
+    known yet); ``tokens`` and ``sizes`` list the tokens that end there,
+    longest first.
     """
 
-    __slots__ = ("follow", "length", "state", "tokens")
-
-    def __init__(self, follow, state: int, length: int, tokens: list[tuple[int, int]]):
-        super().__init__()
-        self.follow, self.state, self.length, self.tokens = follow, state, length, tokens
-
-    def __missing__(self, byte: int) -> Match:
-        self[byte] = found = self.follow(self, byte)
+    def __init__(self, automaton: SuffixAutomaton):
+        self.automaton = automaton
+        depth = [0] * len(automaton.size)
+        for state in sorted(range(1, len(depth)), key=automaton.size.__getitem__):
+            depth[state] = depth[automaton.link[state]] + (automaton.value[state] >= 0)
+        self.number, self.reached = {(0, 0): 0}, [(0, 0)]
+        self.step = np.full((1 << 12, 256), -1, dtype=np.int32)
+        self.tokens = np.full((1 << 12, max(depth)), -1, dtype=np.int64)
+        self.sizes = np.zeros((1 << 12, max(depth)), dtype=np.int64)
+
+    def after(self, position: int, byte: int) -> int:
+        """The position of the longest match after one more byte."""
+        if self.step[position, byte] < 0:
+            automaton, (state, length) = self.automaton, self.reached[position]
+            while state and byte not in automaton.moves[state]:
+                state = automaton.link[state]
+                length = automaton.size[state]
+            state = automaton.moves[state].get(byte, 0)
+            self.step[position, byte] = self._numbered(state, length + 1 if state else 0)
+        return int(self.step[position, byte])
+
+    def _numbered(self, state: int, length: int) -> int:
+        if (state, length) in self.number:
+            return self.number[state, length]
+        automaton, number = self.automaton, len(self.reached)
+        self.number[state, length] = number
+        self.reached.append((state, length))
+        if number == len(self.step):
+            self.step = np.concatenate([self.step, np.full_like(self.step, -1)])
+            self.tokens = np.concatenate([self.tokens, np.full_like(self.tokens, -1)])
+            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
+        whole, at = automaton.whole[state if length == automaton.size[state] else automaton.link[state]], 0
+        while whole > 0:
+            self.tokens[number, at], self.sizes[number, at] = automaton.value[whole], automaton.size[whole]
+            whole, at = automaton.whole[automaton.link[whole]], at + 1
+        return number
+
+    def after_all(self, positions: np.ndarray, bytes_: np.ndarray) -> np.ndarray:
+        found = self.step[positions, bytes_]
+        for at in np.flatnonzero(found < 0).tolist():
+            found[at] = self.after(int(positions[at]), int(bytes_[at]))
         return found
 
 
@@ -86,6 +126,8 @@ class BytePairCodec:
         self.bytes_of |= {n: text.encode("utf-8") for text, n in self.special.items()}
         self.rank: dict[int, int] = {}  # of a merge, by its two tokens
         self.made = {n: -1 for token, n in self.ids.items() if len(token) == 1}  # rank of the merge that makes a token
+        if len(self.made) < 256:
+            raise ValueError(f"{path} lacks tokens for some bytes")
         self.halves: dict[int, tuple[int, int]] = {}
         for rank, merge in enumerate(content["model"]["merges"]):
             left, right = map(raw, merge if isinstance(merge, list) else merge.split(" "))
@@ -94,10 +136,10 @@ class BytePairCodec:
             if left in self.made and right in self.made and token not in self.made and self._fits(left << 16 | right):
                 self.made[token], self.halves[token] = rank, (left, right)
             self.rank[left << 16 | right] = rank
-        self.start = Match(self._follow, 0, 0, [])
-        self.matches = {(0, 0): self.start}
-        self.fits = ChunkTable(self._fits, limit=600_000, longest=None)
-        self.pieces = ChunkTable(self._encode_piece, limit=200_000)
+        self.sizes = np.zeros(max(self.bytes_of) + 1, dtype=np.int64)
+        self.sizes[list(self.bytes_of)] = [len(token) for token in self.bytes_of.values()]
+        self.tested = np.full(PAIR_SLOTS, -1, dtype=np.int64)  # token pairs, each doubled, plus 1 if they fit
+        self.pieces = ChunkTable(self._encode_piece)
         self.chunks = ChunkTable(self._encode_word)
 
     @cached_property
@@ -110,6 +152,10 @@ class BytePairCodec:
     def automaton(self) -> SuffixAutomaton:
         return SuffixAutomaton({self.bytes_of[n]: n for n in self.made})
 
+    @cached_property
+    def matches(self) -> Matches:
+        return Matches(self.automaton)
+
     def _fits(self, pair: int) -> bool:
         """Whether the token in the low 16 bits can follow the one above them.
 
@@ -134,45 +180,82 @@ class BytePairCodec:
             else:
                 return True
 
-    def _follow(self, node: Match, byte: int) -> Match:
-        """The longest match after one more byte."""
-        automaton, state, length = self.automaton, node.state, node.length
-        while state and byte not in automaton.moves[state]:
-            state = automaton.link[state]
-            length = automaton.size[state]
-        state = automaton.moves[state].get(byte, 0)
-        length = length + 1 if state else 0
-        if (state, length) not in self.matches:
-            tokens, whole = [], automaton.whole[state if length == automaton.size[state] else automaton.link[state]]
-            while whole:
-                tokens.append((automaton.value[whole], automaton.size[whole]))
-                whole = automaton.whole[automaton.link[whole]]
-            self.matches[state, length] = Match(self._follow, state, length, tokens)
-        return self.matches[state, length]
-
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        text = piece.encode("utf-8")
-        fits, last, node = self.fits, [BEGIN << 16], self.start
+    def _fit_all(self, pairs: np.ndarray) -> np.ndarray:
+        """``_fits`` of many pairs; the latest pair of each slot is remembered."""
+        slots = (pairs * 0x9E3779B1 >> 12) % PAIR_SLOTS
+        known = self.tested[slots]
+        new = np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            distinct, back = np.unique(pairs[new], return_inverse=True)
+            known[new] = (distinct << 1 | np.array([self._fits(pair) for pair in distinct.tolist()]))[back]
+            self.tested[slots[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ids of one piece of any length."""
+        text, matches = piece.encode("utf-8"), self.matches
+        last, position = array("i", [BEGIN]), 0
         for end, byte in enumerate(text, 1):
-            node = node[byte]
-            for token, size in node.tokens:
-                if fits[last[end - size] | token]:
-                    last.append(token << 16)
-                    break
-            else:
-                raise ValueError(f"the vocabulary has no token for byte {byte}")
-        found, end = [], len(text)
+            position = matches.after(position, byte)
+            last.append(next(token for token, size in zip(matches.tokens[position].tolist(), matches.sizes[position].tolist())
+                             if self._fits(last[end - size] << 16 | token)))
+        found, end = array("i"), len(text)
         while end:
-            found.append(last[end] >> 16)
-            end -= len(self.bytes_of[found[-1]])
+            found.append(last[end])
+            end -= len(self.bytes_of[last[end]])
         found.reverse()
-        return tuple(found)
+        return found.tobytes()
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of many short pieces, a prefix of each at a time."""
+        pieces.sort(key=len, reverse=True)
+        lengths = np.array([len(piece) for piece in pieces])
+        width = int(lengths[0])
+        text = np.frombuffer(b"".join([piece.ljust(width) for piece in pieces]), dtype=np.uint8).reshape(-1, width)
+        last = np.full((len(pieces), width + 1), BEGIN, dtype=np.int64)
+        positions, matches = np.zeros(len(pieces), dtype=np.int32), self.matches
+        for end in range(1, width + 1):
+            rows = np.arange(np.searchsorted(-lengths, -end, side="right"))
+            positions = matches.after_all(positions[:len(rows)], text[:len(rows), end - 1])
+            for candidate in range(matches.tokens.shape[1]):
+                at = positions[rows]
+                tokens = matches.tokens[at, candidate]
+                fit = self._fit_all(last[rows, end - matches.sizes[at, candidate]] << 16 | tokens)
+                last[rows[fit], end] = tokens[fit]
+                rows = rows[~fit]
+                if not len(rows):
+                    break
+        # Back from the ends, marking where tokens end.
+        ends, rows = np.zeros(last.shape, dtype=bool), np.arange(len(pieces))
+        left = lengths
+        while len(rows):
+            ends[rows, left] = True
+            left = left - self.sizes[last[rows, left]]
+            rows, left = rows[left > 0], left[left > 0]
+        ids = last[ends].astype(np.int32).tobytes()
+        cuts = [0, *(4 * ends.sum(axis=1).cumsum()).tolist()]
+        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+
+    def learn(self, texts: list[str | None]) -> None:
+        """Encode the new words of some texts together, which is faster than one by one."""
+        words = set()
+        for text in texts:
+            words.update((text or "").split(" "))
+        split = {word: PIECES.findall(" " + word) for word in words
+                 if word not in self.chunks and 0 < len(word) <= LEARNT and not (word[0].isspace() or word[-1].isspace())}
+        self.pieces.make_room()
+        self.chunks.make_room()
+        new = {piece.encode("utf-8"): piece for pieces in split.values() for piece in pieces if piece not in self.pieces}
+        order = list(new)
+        for first in range(0, len(order), BATCH):
+            batch = order[first:first + BATCH]
+            ids = self._encode_pieces(batch)
+            self.pieces.update(zip([new[piece] for piece in batch], ids, strict=True))
+        for word, pieces in split.items():
+            self.chunks[word] = b"".join([self.pieces[piece] for piece in pieces])
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = array("i")
-        for piece in PIECES.findall(chunk):
-            ids.extend(self.pieces[piece])
-        return ids.tobytes()
+        return b"".join([self.pieces[piece] for piece in PIECES.findall(chunk)])
 
     def _encode_word(self, chunk: str) -> bytes:
         """Ids of a chunk after a lone space, if the chunk begins and ends with a visible character."""
@@ -221,8 +304,13 @@ def encode_texts(df: DataFrame, vocabulary: str | None = None, text: str = "text
     path = vocabulary or default_vocabulary()
 
     def start():
-        encode = codec(path).encode
-        return lambda texts: [[encode(t) for t in texts]]
+        codec_ = codec(path)
+
+        def encode(texts):
+            codec_.learn(texts)
+            return [[codec_.encode(text) for text in texts]]
+
+        return encode
 
     return with_computed(df, text, {ids: "array<int>"}, start)
 

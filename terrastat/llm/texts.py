@@ -34,11 +34,14 @@ class ChunkTable(dict):
     def __missing__(self, chunk):
         result = self.compute(chunk)
         if self.longest is None or len(chunk) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
+            self.make_room()
             self[chunk] = result
         return result
 
+    def make_room(self) -> None:
+        if len(self) >= self.limit:
+            self.clear()
+
 
 def without(df: DataFrame, names) -> list[str]:
     """The columns of ``df`` whose names do not clash with ``names`` (in any case)."""
