@@ -79,8 +79,8 @@ def novel_spans(text: str, base: list[tuple[int, int, int]], reach: int = 64,
                 least: float = 0.6) -> list[tuple[int, int, int]]:
     """Strings near a sensitive word whose novelty is at least ``least`` bytes a character.
 
-    Only strings with a digit or with both cases and outside the base spans
-    count; ``reach`` is how far before the string the sensitive word may stand.
+    Only strings that mix digits with other characters and lie outside the base
+    spans count; ``reach`` is how far before the string the sensitive word may stand.
     """
     spans, done = [], 0
     for word in SENSITIVE.finditer(text):
