@@ -30,7 +30,11 @@ KINDS = ("assign", "access", "hex", "novel")
 # Words after which an unbroken string may be a secret.
 SENSITIVE = re.compile(r"password|passwd|secret|token|api[_-]?key|credential|private[_ -]?key|bearer|authorization"
                        r"|access[_ -]?key|client[_-]?id|signature|passphrase", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+UNBROKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+EQUALS = re.compile("=+")
+# So many characters decide whether a string is a secret, which bounds the work on very long ones.
+JUDGED = 4096
 # Names and code that often stand where secrets do.
 IDENTIFIERS = """
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 00000000 11111111 12345678 XXXXXXXX
@@ -45,6 +49,7 @@ username user_name user_id email address created_at updated_at timestamp descrip
 """.encode()
 
 
+
 class Novelty:
     """Compressed bytes that a string adds to what stands before it."""
 
@@ -80,21 +85,25 @@ def novel_spans(text: str, base: list[tuple[int, int, int]], reach: int = 64,
     """Strings near a sensitive word whose novelty is at least ``least`` bytes a character.
 
     Only strings that mix digits with other characters and lie outside the base
-    spans count; ``reach`` is how far before the string the sensitive word may stand.
+    spans count; ``reach`` is how far before the string the sensitive word may
+    stand. In NAME=value the value can be a secret by itself, whatever the name.
     """
-    spans, done = [], 0
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.end(), done), word.end() + reach + 4096):
-            if m.start() > word.end() + reach:
-                break
-            done = m.end()
-            string = m[0]
-            if any(start < m.end() and m.start() < end for start, _, end in base):
+    words = [word.end() for word in SENSITIVE.finditer(text)]
+    spans, near, passed = [], -reach - 1, 0
+    for m in UNBROKEN.finditer(text) if words else ():
+        end = m.end()
+        for start in (m.start(), *(sign.end() for sign in EQUALS.finditer(text, m.start(), end - SHORTEST))):
+            while passed < len(words) and words[passed] <= start:
+                near = words[passed]
+                passed += 1
+            string = text[start:min(end, start + JUDGED)]
+            if start > near + reach or any(first < end and start < last for first, _, last in base):
                 continue
             if not any(c.isdigit() for c in string) or string.isdigit():
                 continue
-            if novelty().added(text[max(0, m.start() - reach):m.start()], string) >= least * len(string):
-                spans.append((m.start(), 3, m.end()))
+            if novelty().added(text[max(0, start - reach):start], string) >= least * len(string):
+                spans.append((start, 3, end))
+                break
     return spans
 
 
