@@ -48,6 +48,10 @@ environment variable configuration application/json content-type https://example
 username user_name user_id email address created_at updated_at timestamp description identifier parameter value
 """.encode()
 
+# A string that fills its line, as wrapped keys do, goes on in the next line; ``\\n`` may stand for the line break.
+WRAPPED = 64
+FILLS_LINE = re.compile(r"(?:^|[\r\n]|\\n?)[ \t]*\Z")
+NEXT_LINE = re.compile(r"""(?:\r?\n|(?:\\r)?\\n)[ \t]*([A-Za-z0-9+/_=-]+)(?=[ \t]*(?:[\r\n\\"']|\Z))""")
 
 
 class Novelty:
@@ -80,21 +84,38 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def following_lines(text: str, start: int, end: int) -> list[tuple[int, int, int]]:
+    """The further lines of a wrapped string whose first line is given; the last can be shorter."""
+    spans, width = [], end - start
+    if width < WRAPPED or not FILLS_LINE.search(text[max(0, start - WRAPPED):start]):
+        return spans
+    while (line := NEXT_LINE.match(text, end)) and len(line[1]) <= width:
+        end = line.end(1)
+        spans.append((line.start(1), 3, end))
+        if len(line[1]) < WRAPPED:
+            break
+    return spans
+
+
 def novel_spans(text: str, base: list[tuple[int, int, int]], reach: int = 64,
                 least: float = 0.6) -> list[tuple[int, int, int]]:
     """Strings near a sensitive word whose novelty is at least ``least`` bytes a character.
 
     Only strings that mix digits with other characters and lie outside the base
     spans count; ``reach`` is how far before the string the sensitive word may
-    stand. In NAME=value the value can be a secret by itself, whatever the name.
+    stand, counted anew from the end of every string reported. In NAME=value the
+    value can be a secret by itself, whatever the name. The lines of a wrapped
+    string are reported down to its last one, however short.
     """
     words = [word.end() for word in SENSITIVE.finditer(text)]
-    spans, near, passed = [], -reach - 1, 0
+    spans, near, passed, done = [], -reach - 1, 0, 0
     for m in UNBROKEN.finditer(text) if words else ():
         end = m.end()
+        if end <= done:
+            continue
         for start in (m.start(), *(sign.end() for sign in EQUALS.finditer(text, m.start(), end - SHORTEST))):
             while passed < len(words) and words[passed] <= start:
-                near = words[passed]
+                near = max(near, words[passed])
                 passed += 1
             string = text[start:min(end, start + JUDGED)]
             if start > near + reach or any(first < end and start < last for first, _, last in base):
@@ -102,7 +123,9 @@ def novel_spans(text: str, base: list[tuple[int, int, int]], reach: int = 64,
             if not any(c.isdigit() for c in string) or string.isdigit():
                 continue
             if novelty().added(text[max(0, start - reach):start], string) >= least * len(string):
-                spans.append((start, 3, end))
+                lines = [(start, 3, end), *following_lines(text, start, end)]
+                spans += lines
+                near = done = lines[-1][2]
                 break
     return spans
 
