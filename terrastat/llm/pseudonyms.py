@@ -153,7 +153,8 @@ def digits_as_zero(string: str) -> str:
 
 
 CHANGE = {"email": new_email, "card": new_card, "iban": new_iban, "phone": new_phone, "ip": new_ip, "date": new_date}
-POSSIBLE = re.compile(r"@|[0-9][^\sA-Za-z]{5}|\+[0-9]")
+# Every value has an @ or two digits with at most one sign between them; texts without are left at once.
+POSSIBLE = re.compile(r"@|[0-9][ .-]?[0-9]")
 
 
 def pseudonymise(text: str, permute: Permutation) -> tuple[str, int]:
