@@ -155,19 +155,52 @@ def digits_as_zero(string: str) -> str:
 CHANGE = {"email": new_email, "card": new_card, "iban": new_iban, "phone": new_phone, "ip": new_ip, "date": new_date}
 # Every value has an @ or two digits with at most one sign between them; texts without are left at once.
 POSSIBLE = re.compile(r"@|[0-9][ .-]?[0-9]")
+# Formats with spaces can run on into a number or word that stands behind the value.
+SPACED = {"card": re.compile("[ -]"), "iban": re.compile(" "), "phone": re.compile("[ .-]")}
 
 
-def pseudonymise(text: str, permute: Permutation) -> tuple[str, int]:
-    """The text with pseudonyms, and how many values were replaced."""
-    count = 0
+# Usual ways to write whole card numbers and IBANs.
+USUAL = re.compile(r"[0-9]{13,19}|[0-9]{4}(?P<sign>[ -])(?:[0-9]{4}(?P=sign)[0-9]{4}(?P=sign)[0-9]{4}|[0-9]{6}(?P=sign)[0-9]{4,5})"
+                   r"|[A-Z]{2}[A-Z0-9]{13,}")
+
+
+def ends_to_try(text: str, match: re.Match) -> list[int]:
+    """Where a value that starts like the match may end: after a usual form first, then the longest first."""
+    kind, start = match.lastgroup, match.start()
+    if kind not in SPACED:
+        return [match.end()]
+    marks = (m.start() for m in SPACED[kind].finditer(text, start, match.end()))
+    shorter = [end for end in marks if (part := PATTERNS.fullmatch(text, start, end)) and part.lastgroup == kind]
+    return sorted([*shorter, match.end()], key=lambda end: (not USUAL.fullmatch(text, start, end), -end))
 
-    def replace(match: re.Match) -> str:
-        nonlocal count
-        fresh = CHANGE[match.lastgroup](match[0], permute)
-        count += fresh is not None
-        return match[0] if fresh is None else fresh
 
-    return (PATTERNS.sub(replace, text), count) if POSSIBLE.search(text) else (text, 0)
+def grouped_like_card(string: str) -> bool:
+    """Whether no group of digits is shorter than three, as in lists of small numbers."""
+    return all(len(group) >= 3 for group in re.split("[ -]", string))
+
+
+def pseudonymise(text: str, permute: Permutation) -> tuple[str, int]:
+    """The text with pseudonyms, and how many values were replaced."""
+    if not POSSIBLE.search(text):
+        return text, 0
+    parts, done, at, tried, count = [], 0, 0, 0, 0
+    while match := PATTERNS.search(text, at):
+        kind, start = match.lastgroup, match.start()
+        for end in ends_to_try(text, match):
+            string = text[start:end]
+            if kind == "card" and (end < match.end() or start < tried) and not grouped_like_card(string):
+                continue
+            fresh = CHANGE[kind](string, permute)
+            if fresh is not None:
+                parts += [text[done:start], fresh]
+                done = at = end
+                count += 1
+                break
+        else:
+            # A value can also start behind a number or word that the match began with.
+            mark = SPACED[kind].search(text, start, match.end()) if kind in SPACED else None
+            at, tried = mark.end() if mark else match.end(), max(tried, match.end())
+    return "".join([*parts, text[done:]]), count
 
 
 def pseudonymise_texts(df: DataFrame, key: bytes, text: str = "text", result: str = "text",
