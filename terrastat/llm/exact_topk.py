@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ class ImpactIndex:
         self.low, self.high = ordered[:, cuts[:-1]], ordered[:, cuts[1:] - 1]
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows but the query's own; ties go to smaller ids."""
+        """Ids and scores of the k best rows but those with the query's id; ties go to smaller ids."""
         weight = query[:, None]
         # Impacts count from the least that a dimension can add, so none is negative.
         floor = np.where(weight >= 0, weight * self.low[:, :1], weight * self.high[:, -1:])
@@ -49,7 +50,8 @@ class ImpactIndex:
         unread, slack = most.max(axis=1), np.zeros(len(query), dtype=np.int64)
         left = np.full(len(query), segments)
         scores = np.zeros(len(self.ids), dtype=np.int64)
-        possible = np.arange(len(self.ids))
+        others = np.flatnonzero(self.ids != query_id)
+        possible = others
         few = max(4 * k, len(self.ids) // 64)
         for turn, flat in enumerate(turns.tolist(), 1):
             dimension, segment = divmod(flat, segments)
@@ -59,12 +61,12 @@ class ImpactIndex:
             # Segments of a dimension come by falling impact, so the next one bounds the rest.
             unread[dimension] = most[dimension, left[dimension] - 1 if query[dimension] >= 0 else -left[dimension]] if left[dimension] else 0
             if turn % CHECK_EVERY == 0 or turn == len(turns):
-                if len(scores) > k + 1:
-                    bar = np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1]
-                    possible = np.flatnonzero(scores + np.maximum(unread, slack).sum() >= bar)
+                if len(others) > k:
+                    reached = scores[others]
+                    bar = np.partition(reached, len(others) - k)[len(others) - k]
+                    possible = others[reached + np.maximum(unread, slack).sum() >= bar]
                 if len(possible) <= few:
                     break
-        possible = possible[self.ids[possible] != query_id]
         exact = self.vectors[possible] @ query
         best = np.lexsort((self.ids[possible], -exact))[:k]
         return self.ids[possible][best], exact[best]
@@ -100,8 +102,10 @@ def top_inner_products(df: DataFrame, is_query: Column, k: int = 10, scale: int
     Components count as floor(scale * x), x in double precision. Vectors that
     are null, empty or hold null or non-finite components take no part, nor do
     rows without key; rows with the query's own key are no candidates. Ties go
-    to the smaller key. Vectors of different lengths are searched apart. Every
-    query meets every block of rows once; blocks and queries travel packed.
+    to the smaller key. Vectors of different lengths are searched apart. Query
+    rows that repeat a key and vector are one query; if a key has several
+    vectors, each has its own k ranks. Every query meets every block of rows
+    once; blocks and queries travel packed.
     """
     share_package(df.sparkSession)
     infinity = F.lit(float("inf"))
@@ -113,7 +117,7 @@ def top_inner_products(df: DataFrame, is_query: Column, k: int = 10, scale: int
     for size in [r[0] for r in rows.select(F.size("vector")).distinct().collect()]:
         part = rows.where(F.size("vector") == size)
         blocks = _packed(part.select("id", "vector"), BLOCK_ROWS, "row")
-        queries = _packed(part.where("is_query").select("id", "vector"), QUERY_ROWS, "query")
+        queries = _packed(part.where("is_query").select("id", "vector").distinct(), QUERY_ROWS, "query")
 
         def search(batches: Iterator[pa.RecordBatch], size: int = size) -> Iterator[pa.RecordBatch]:
             held, index = None, None
@@ -126,14 +130,15 @@ def top_inner_products(df: DataFrame, is_query: Column, k: int = 10, scale: int
                         held, index = row_ids.copy(), ImpactIndex(row_ids.copy(), row_vectors.reshape(-1, size).copy())
                     for query_id, query in zip(query_ids, query_vectors.reshape(-1, size), strict=True):
                         ids, scores = index.search(query_id, query, k)
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query_id)), pa.array(ids), pa.array(scores)],
-                                                         names=["query_id", "id", "score"])
+                        digest = pa.array([xxhash.xxh3_128_digest(query.tobytes())] * len(ids), pa.binary())
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query_id)), digest, pa.array(ids), pa.array(scores)],
+                                                         names=["query_id", "query", "id", "score"])
 
-        part = blocks.crossJoin(queries).mapInArrow(search, "query_id long, id long, score long")
+        part = blocks.crossJoin(queries).mapInArrow(search, "query_id long, query binary, id long, score long")
         found = part if found is None else found.unionByName(part)
     if found is None:
-        found = df.sparkSession.createDataFrame([], "query_id long, id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        found = df.sparkSession.createDataFrame([], "query_id long, query binary, id long, score long")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))
 

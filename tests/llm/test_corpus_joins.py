@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -81,6 +82,29 @@ def test_top_products_equal_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in found if r.query_id == query] == best
 
 
+def test_top_products_of_repeated_queries(spark):
+    base = [(n, [float(n % 17), float(n % 5), 1.0], 0) for n in range(1, 90)]
+    repeated = [(100, [1.0, 2.0, 3.0], 0)] * 30 + [(100, [-1.0, 0.5, 0.0], 0), (200, [9.0, 9.0, 9.0], 0)]
+    rows = spark.createDataFrame(base + repeated, VECTORS)
+    found = exact_topk.top_inner_products(rows, F.col("vec_id") == 100, k=10, scale=2).collect()
+    want = []
+    for query in ([2, 4, 6], [-2, 1, 0]):
+        best = sorted((-sum(2 * a * b for a, b in zip(query, v)), i) for i, v, _ in [*base, repeated[-1]])[:10]
+        want += [(100, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_own_rows_leave_room_for_the_best():
+    draw = np.random.default_rng(2)
+    vectors = draw.integers(-50, 50, (3000, 8))
+    ids = np.arange(3000)
+    ids[:200], vectors[:200] = 7, 60
+    found, scores = exact_topk.ImpactIndex(ids, vectors).search(7, np.full(8, 60), 10)
+    exact = vectors[200:] @ np.full(8, 60)
+    assert found.tolist() == (200 + np.lexsort((np.arange(2800), -exact))[:10]).tolist() and 7 not in found
+    assert scores.tolist() == np.sort(exact)[::-1][:10].tolist()
+
+
 def test_pages(spark):
     link = '<a href="https://bad.com/de/x">'
     rows = [(1, "https://A.Example.ORG/es/x?q", ""), (2, "http://x.org", ""), (3, None, None), (4, "no scheme", link), (5, "http://bad.com/de/1", ""),
