@@ -35,6 +35,8 @@ CELLS = 1 << 21
 CELL_PARTS = 8
 # Rare shingles that two sets have to share before they are compared.
 SHARED = 4
+# Word hashes weigh letters by its powers.
+FACTOR = 0xD1342543DE82EF95
 # Up to this many ids are broadcast to pick texts; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
@@ -54,7 +56,7 @@ class Shingler:
         self.visible = np.ones(256, dtype=np.int8)
         self.visible[[32, *range(9, 14)]] = 0
         self.letters = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        self.powers = np.ones(1, dtype=np.uint64)
+        self.powers = np.full(1, FACTOR, dtype=np.uint64)
 
     def _words(self, text: str) -> np.ndarray:
         """A hash of each word: its letters' values times powers of their places."""
@@ -64,7 +66,7 @@ class Shingler:
         if not len(starts):
             return np.empty(0, dtype=np.uint64)
         while len(self.powers) < sizes.max():
-            self.powers = np.cumprod(np.full(2 * int(sizes.max()), 0xD1342543DE82EF95, dtype=np.uint64))
+            self.powers = np.cumprod(np.full(2 * int(sizes.max()), FACTOR, dtype=np.uint64))
         first = np.cumsum(sizes) - sizes
         place = np.arange(sizes.sum()) - np.repeat(first, sizes)
         values = self.letters[letters[place + np.repeat(starts, sizes)]] * self.powers[place]

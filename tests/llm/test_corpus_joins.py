@@ -47,6 +47,13 @@ def test_shingle_join_equals_brute_force(spark):
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), want[r.doc_id]) for r in found)
 
 
+def test_shingles_do_not_depend_on_earlier_texts():
+    shingler = shingle_join.Shingler(3)
+    first = shingler.set_of("a b c").tolist()
+    shingler.set_of("some longer words")
+    assert shingler.set_of("a b c").tolist() == first
+
+
 def vectors():
     draw = random.Random(5)
     rows = []
