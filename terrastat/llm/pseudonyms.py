@@ -13,6 +13,7 @@ import ipaddress
 import math
 import re
 import secrets
+import string
 from hashlib import blake2b
 
 from pyspark.sql import DataFrame
@@ -24,12 +25,15 @@ from terrastat.sources.tables import read_table
 KEY_CONF = "spark.terrastat.pseudonym.key"
 KINDS = ("email", "card", "iban", "phone", "ip", "date")
 PATTERNS = re.compile(
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    r"(?P<email>(?<![\w.+\u00C0-\u024F-])[A-Za-z0-9\u00C0-\u024F][A-Za-z0-9\u00C0-\u024F._+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<iban>\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b)"
     r"|(?P<phone>(?<![\w+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?!\w))"
     r"|(?P<date>(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}(?P<mark>[./])[0-9]{1,2}(?P=mark)[0-9]{4})(?![\w-]))"
     r"|(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9]))"
     r"|(?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))", re.ASCII)
+# What may stand for a letter or digit in an address, by kind; other signs stay.
+ALPHABETS = {"0": string.digits, "a": string.ascii_lowercase,
+             "é": "".join(c for c in map(chr, range(0xDF, 0x250)) if c.isalpha() and c == c.lower() and c.upper().lower() == c)}
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 
@@ -136,22 +140,19 @@ def new_date(string: str, permute: Permutation) -> str | None:
 def new_email(string: str, permute: Permutation) -> str | None:
     """Letters and digits before the @ change within their kind; the domain stays."""
     local, _, domain = string.partition("@")
+    kinds = [next((kind for kind in ALPHABETS if c in ALPHABETS[kind]), c) for c in local.lower()]
     value, size = 0, 1
-    for c in local.lower():
-        base = 10 if c.isdigit() else 26 if c.isalpha() else 1
-        value = value * base + (int(c, 36) - (10 if c.isalpha() else 0) if base > 1 else 0)
-        size *= base
-    value, fresh = permute(value, size, "email" + re.sub(r"[a-z]", "a", digits_as_zero(local.lower()))), []
-    for c in reversed(local.lower()):
-        value, digit = divmod(value, 10 if c.isdigit() else 26 if c.isalpha() else 1)
-        fresh.append(str(digit) if c.isdigit() else chr(97 + digit) if c.isalpha() else c)
+    for c, kind in zip(local.lower(), kinds, strict=True):
+        letters = ALPHABETS.get(kind, c)
+        value, size = value * len(letters) + letters.index(c), size * len(letters)
+    value, fresh = permute(value, size, "email" + "".join(kinds)), []
+    for kind in reversed(kinds):
+        letters = ALPHABETS.get(kind, kind)
+        value, place = divmod(value, len(letters))
+        fresh.append(letters[place])
     return "".join(reversed(fresh)) + "@" + domain
 
 
-def digits_as_zero(string: str) -> str:
-    return re.sub(r"[0-9]", "0", string)
-
-
 CHANGE = {"email": new_email, "card": new_card, "iban": new_iban, "phone": new_phone, "ip": new_ip, "date": new_date}
 # Every value has an @ or two digits with at most one sign between them; texts without are left at once.
 POSSIBLE = re.compile(r"@|[0-9][ .-]?[0-9]")

@@ -11,6 +11,7 @@ then few. Keys and passwords stay incompressible and are reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
 
 import zstandard
@@ -33,8 +34,10 @@ SENSITIVE = re.compile(r"password|passwd|secret|token|api[_-]?key|credential|pri
 SHORTEST = 16
 UNBROKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 EQUALS = re.compile("=+")
-# So many characters decide whether a string is a secret, which bounds the work on very long ones.
-JUDGED = 4096
+DIGIT = re.compile("[0-9]")
+NO_DIGIT = re.compile("[^0-9]")
+# Longer strings are judged in overlapping windows of this size, so no part hides another.
+WINDOW = 4096
 # Names and code that often stand where secrets do.
 IDENTIFIERS = """
 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 00000000 11111111 12345678 XXXXXXXX
@@ -97,6 +100,27 @@ def following_lines(text: str, start: int, end: int) -> list[tuple[int, int, int
     return spans
 
 
+def is_novel(text: str, start: int, end: int, reach: int, least: float) -> bool:
+    """Whether the string, or one window of a long one, adds at least ``least`` bytes a character."""
+    for at in range(start, max(end - WINDOW, start) + WINDOW // 2, WINDOW // 2):
+        part = text[at:min(end, at + WINDOW)]
+        if novelty().added(text[max(0, at - reach):at], part) >= least * len(part):
+            return True
+    return False
+
+
+def merged_spans(spans: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that sorted spans cover together."""
+    starts, ends = [], []
+    for first, _, last in spans:
+        if ends and first <= ends[-1]:
+            ends[-1] = max(ends[-1], last)
+        else:
+            starts.append(first)
+            ends.append(last)
+    return starts, ends
+
+
 def novel_spans(text: str, base: list[tuple[int, int, int]], reach: int = 64,
                 least: float = 0.6) -> list[tuple[int, int, int]]:
     """Strings near a sensitive word whose novelty is at least ``least`` bytes a character.
@@ -109,6 +133,7 @@ def novel_spans(text: str, base: list[tuple[int, int, int]], reach: int = 64,
     """
     words = [word.end() for word in SENSITIVE.finditer(text)]
     spans, near, passed, done = [], -reach - 1, 0, 0
+    starts, ends = merged_spans(base)
     for m in UNBROKEN.finditer(text) if words else ():
         end = m.end()
         if end <= done:
@@ -117,12 +142,15 @@ def novel_spans(text: str, base: list[tuple[int, int, int]], reach: int = 64,
             while passed < len(words) and words[passed] <= start:
                 near = max(near, words[passed])
                 passed += 1
-            string = text[start:min(end, start + JUDGED)]
-            if start > near + reach or any(first < end and start < last for first, _, last in base):
+            if start > near + reach:
+                continue
+            before = bisect_left(starts, end)
+            if before and ends[before - 1] > start:
                 continue
-            if not any(c.isdigit() for c in string) or string.isdigit():
+            if not DIGIT.search(text, start, end) or not NO_DIGIT.search(text, start, end):
                 continue
-            if novelty().added(text[max(0, start - reach):start], string) >= least * len(string):
+            # After an equals sign the first window decides: the rest was judged with the whole string.
+            if is_novel(text, start, end if start == m.start() else min(end, start + WINDOW), reach, least):
                 lines = [(start, 3, end), *following_lines(text, start, end)]
                 spans += lines
                 near = done = lines[-1][2]
