@@ -13,8 +13,8 @@ import ipaddress
 import math
 import re
 import secrets
-import string
 from hashlib import blake2b
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ PATTERNS = re.compile(
     r"|(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9]))"
     r"|(?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))", re.ASCII)
 # What may stand for a letter or digit in an address, by kind; other signs stay.
-ALPHABETS = {"0": string.digits, "a": string.ascii_lowercase,
+ALPHABETS = {"0": "0123456789", "a": ascii_lowercase,
              "é": "".join(c for c in map(chr, range(0xDF, 0x250)) if c.isalpha() and c == c.lower() and c.upper().lower() == c)}
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY

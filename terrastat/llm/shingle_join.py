@@ -176,18 +176,18 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 
 
 def similar_texts(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``df`` (doc_id long, text).
+    """(doc_id, n_shingles, component_id, text_hash) for every row of ``df`` (doc_id long, text).
 
     Words are what stands between ASCII white space, with A-Z in lower case; a
     text with fewer than ``words`` words is one shingle. Texts link when their
     sets' Jaccard similarity is at least ``percent`` in a hundred, and
     component_id is the smallest doc_id reachable by links. Texts without words
     and rows without id link with nothing. Repeated rows stay, each judged by
-    its own text. Other columns are ignored.
+    its own text; text_hash tells rows with the same id apart. Other columns are ignored.
     """
     spark = df.sparkSession
     share_package(spark)
-    texts = df.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = df.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     table = fresh_folder(spark, "shingle-sets")
     _rarest(texts, words, percent).write.parquet(table)
     rows = spark.read.parquet(table)
@@ -230,9 +230,9 @@ def similar_texts(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     named = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"))
              .join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
              .join(merged, "component", "left").select("set_key", F.coalesce("merged", "component").alias("component_id")))
-    return (rows.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return (rows.select("doc_id", "n_shingles", "set_key", "text_hash").join(named, "set_key", "left")
+            .select("doc_id", "n_shingles", component.alias("component_id"), "text_hash"))
 
 
 def _needed_column(size: str, percent: int) -> Column:
@@ -246,4 +246,4 @@ def _ceil_div(sizes: Column, percent: int) -> Column:
 
 def similar_documents(spark, data_dir: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word shingles."""
-    return similar_texts(read_table(spark, data_dir, "documents"), words=3, percent=90)
+    return similar_texts(read_table(spark, data_dir, "documents"), words=3, percent=90).drop("text_hash")

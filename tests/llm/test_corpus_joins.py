@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -125,8 +126,11 @@ def test_pages(spark):
 
 def test_near_copy_stage_keeps_one_of_each_group(spark):
     text = " ".join(f"w{n}" for n in range(60))
-    rows = [(1, text, "x"), (2, text + " more", "x"), (3, "something else", "x"), (3, "something else", "x"), (4, None, None)]
+    other = " ".join(f"v{n}" for n in range(60))
+    rows = [(1, text, "x"), (2, text + " more", "x"), (3, "something else", "x"), (3, "something else", "x"), (4, None, None),
+            (5, text, "x"), (5, other, "x"), (None, text, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Component string")
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4]
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, text), (3, "something else"), (4, None), (5, other), (None, text)])
