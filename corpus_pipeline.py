@@ -25,7 +25,7 @@ def _keep(docs: DataFrame, judge, condition: Column) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the labelled ones, doesn't find toxic."""
+    """Documents that the classifier, trained on the labelled ones, doesn't find toxic; null texts are scored as empty ones."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
     return _keep(docs, lambda df: score_toxicity(df, model), F.col("predicted") == 0)
 
@@ -37,17 +37,30 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    classes = similar_texts(docs, words=5, percent=80)
-    copies = classes.where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    kept = docs.join(bounded_broadcast(copies), "doc_id", "left_anti").select(docs.columns)
-    # Rows that repeat an id can be repeats of one document.
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    The smallest id stays. Rows that share an id but not their text are judged
+    apart; exact repeats of a row's id and text go. Null texts, texts without
+    words and other rows without an id all stay.
+    """
+    rows = similar_texts(docs, words=5, percent=80)
+    grouped = rows.where("n_shingles > 0 and doc_id is not null")
+    best = grouped.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("best"))
+    copies = (grouped.join(best, "component_id").where(F.struct("doc_id", "text_hash") != F.col("best"))
+              .select("doc_id", "text_hash").distinct().checkpoint())
+    kept = _matching(docs, bounded_broadcast(copies), "left_anti")
+    repeated = rows.groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash").checkpoint()
     if repeated.isEmpty():
         return kept
     again = bounded_broadcast(repeated)
-    return (kept.join(again, "doc_id", "left_anti").select(docs.columns)
-            .unionByName(kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])))
+    return (_matching(kept, again, "left_anti")
+            .unionByName(_matching(kept, again, "left_semi").dropDuplicates(["doc_id", "text"])))
+
+
+def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined by id and text to ``rows`` (doc_id, text_hash)."""
+    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return marked.join(rows, ["doc_id", "text_hash"], how).select("row.*")
 
 
 def mask_secret_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +70,7 @@ def mask_secret_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens in sequences of 2048, one row per piece."""
+    """The documents' tokens in sequences of 2048, one row per piece; a null text has its end token alone."""
     return pack_texts(docs)
 
 
