@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from terrastat.operators.dedupe import latest_per_key
-from terrastat.sources.store import path_exists, read_stored, write_table
+from terrastat.sources.store import path_exists, read_stored, write_files
 
 HASH = "row_hash"  # breaks ties between revisions of the same time
 
@@ -48,4 +48,4 @@ def compact_merged(spark: SparkSession, path: str, target: str, schema: T.Struct
     """Write the newest rows alone to ``target``, a new folder to merge into from
     then on. The old table stays as it is, so a stop on the way does no harm."""
     rows = read_merged(spark, path, schema, keys, order_col)
-    return write_table(rows.withColumn(HASH, F.xxhash64(*schema.fieldNames())), target, [partition_col])
+    return write_files(rows.withColumn(HASH, F.xxhash64(*schema.fieldNames())), target, [partition_col])

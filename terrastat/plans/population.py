@@ -17,7 +17,7 @@ Conventions shared by all jobs here:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from terrastat.functions.calendar import CENSUS_DATES, period_label, periods
 from terrastat.functions.numbers import ratio
@@ -25,7 +25,7 @@ from terrastat.operators.growth import annual_growth
 from terrastat.operators.hierarchy import rollup_hierarchy
 from terrastat.plans.territory import FOCUS_MESO, register_codes
 from terrastat.session import fresh_folder, warehouse_for
-from terrastat.sources.store import export_csv, write_table
+from terrastat.sources.store import export_csv, read_editions, write_table
 from terrastat.sources.tables import read_table
 
 WIDE_YEARS = (1970, 1980, 1991, 2000, 2010)
@@ -103,6 +103,23 @@ def census_series_all(spark: SparkSession, data_dir: str, out_dir: str | None =
                        partition_by=["ano"])
 
 
+SERIES_SCHEMA = "munic_co bigint, uf bigint, ano int, sit string, pop bigint"
+
+
+def publish_series_edition(series: DataFrame, path: str, year: int) -> DataFrame:
+    """Publish ``series`` as the edition of one census year and the table's current content.
+
+    Earlier editions stay readable; publishing a year again replaces that year's edition alone.
+    """
+    return write_table(series, path, partition_by=["ano"], edition=str(year))
+
+
+def series_editions(spark: SparkSession, path: str) -> DataFrame:
+    """All published editions of the series, each row with its edition's census year."""
+    rows = read_editions(spark, path, T.DataType.fromDDL(SERIES_SCHEMA))
+    return rows.select(F.col("edition").cast("int"), *[c for c in rows.columns if c != "edition"])
+
+
 def table_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full series to a new folder partitioned by year and return
     what storage gives back (same columns, types and rows)."""

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = "spark.terrastat.warehouse"
 # Version of the stored-table and stream-checkpoint layouts; bumped whenever
 # a layout changes, so new code never resumes from an incompatible store.
-STORE_LAYOUT = 2
+STORE_LAYOUT = 3
 
 # Settings that matter at scale: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time and splits skewed join

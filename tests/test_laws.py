@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrastat.functions.calendar import CENSUS_DATES, periods
 from terrastat.plans import age, panel, population, schools, spatial, territory
+from terrastat.sources.store import read_current
 from terrastat.sources.tables import read_table
 
 from tests.conftest import data_dir
@@ -136,7 +137,7 @@ def test_rows_without_key_are_quarantined(spark, tmp_path):
     merged = schools.school_census_upsert(spark, str(folder), out_dir=out)
     assert merged.where(F.col("CO_ENTIDADE").isNull()).count() == 0
     assert merged.count() == schools.latest_revisions(records).count()
-    assert spark.read.parquet(f"{out}/school_quarantine").count() == 2
+    assert read_current(spark, f"{out}/school_quarantine", records.schema).count() == 2
 
 
 def test_unit_lacking_a_vintage_leaves_the_panel(spark, tmp_path):
