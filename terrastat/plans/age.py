@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from terrastat.functions.categories import age_group_labels, ordinal_of
 from terrastat.functions.numbers import ratio
@@ -21,9 +21,10 @@ from terrastat.plans.population import unit_levels
 from terrastat.plans.territory import FOCUS_MESO, register_codes
 from terrastat.session import warehouse_for
 from terrastat.sources.export_tables import read_records, store_exports
-from terrastat.sources.framed_text import export_records
-from terrastat.sources.store import export_csv, path_exists, write_table
+from terrastat.sources.framed_text import RECORD_COLUMNS, data_lines, export_records, parse_data_lines
+from terrastat.sources.store import export_csv, path_exists, read_editions, write_table
 from terrastat.sources.tables import read_table
+from terrastat.sources.text_lines import numbered_lines
 
 UNKNOWN_AGE = "Idade ignorada"
 TOTAL_LABEL = "Total"
@@ -62,6 +63,40 @@ def age_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_records(spark, out)
 
 
+FILE_ROWS = ("file_name string, line_no int, kind string, munic_co bigint, munic_no string, grid string, ano int, sex string, "
+             "pop bigint, pop_status string, line string, reason string, content string")
+
+
+def age_export_files_ingest(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load a folder of export text files into ``table`` and return all its records.
+
+    Beside the count, pop_status tells whether the file gives it ('ok'), says
+    that it is missing, or holds something unreadable ('invalid').
+
+    The table is partitioned by content ('record', 'quarantine' or 'file') and
+    kind. A load skips files that have a 'file' row and publishes everything it
+    reads at once, so a run repeated after a stop loses and repeats nothing.
+    """
+    schema = T.DataType.fromDDL(FILE_ROWS)
+    loaded = read_editions(spark, table, schema).where("content = 'file'").select("file_name").distinct()
+    lines = numbered_lines(spark, folder, skip=loaded)
+    parsed = parse_data_lines(data_lines(lines))
+    quarantined = ~F.col("_ok")
+    rows = parsed.select(*[c for c in schema.fieldNames() if c not in ("line", "content")], F.when(quarantined, F.col("line")).alias("line"),
+                         F.when(quarantined, F.lit("quarantine")).otherwise(F.lit("record")).alias("content"))
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("line_no")).withColumn("content", F.lit("file"))
+    if not files.isEmpty():
+        write_table(rows.unionByName(files, allowMissingColumns=True).select(*schema.fieldNames()), table, ["content", "kind"],
+                    edition=uuid.uuid4().hex[:12])
+    return read_editions(spark, table, schema).where("content = 'record'").select(*RECORD_COLUMNS, "pop_status")
+
+
+def quarantined_file_lines(spark: SparkSession, table: str) -> DataFrame:
+    """Lines that ``age_export_files_ingest`` could not read, with their place and the reason."""
+    rows = read_editions(spark, table, T.DataType.fromDDL(FILE_ROWS))
+    return rows.where("content = 'quarantine'").select("file_name", "line_no", "kind", "line", "reason")
+
+
 # ---------------------------------------------------------------- harmonise and redistribute
 
 def harmonized_label(grid: Column) -> Column:

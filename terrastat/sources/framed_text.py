@@ -32,6 +32,9 @@ RECORD_SCHEMA = ("file_name string, line_no int, kind string, munic_co bigint, m
                  "grid string, ano int, sex string, pop bigint")
 QUARANTINE_SCHEMA = "file_name string, line_no int, kind string, line string, reason string"
 
+# What an export writes for a count it does not have.
+MISSING_COUNTS = ("", "NA", "...", "-")
+
 _MAX_FIELDS = max(f for _, _, _, f in EXPORT_FAMILIES)
 _FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(_MAX_FIELDS))
 # Quoted parts of a CSV line; a field with "" inside is two of them side by side.
@@ -86,6 +89,9 @@ def parse_data_lines(framed: DataFrame) -> DataFrame:
         field(3, 4).try_cast("int").alias("ano"),
         F.coalesce(field(4, 5), F.lit("")).alias("sex"),
         field(5, 6).try_cast("bigint").alias("pop"),
+        F.when(field(5, 6).try_cast("bigint").isNotNull(), F.lit("ok"))
+         .when(F.coalesce(field(5, 6), F.lit("")).isin(*MISSING_COUNTS), F.lit("missing"))
+         .otherwise(F.lit("invalid")).alias("pop_status"),
         F.when(F.col("_n") != F.col("n_fields"), F.lit("field_count"))
          .when(F.col("_f.f0").try_cast("bigint").isNull(), F.lit("munic_co"))
          .when(field(3, 4).try_cast("int").isNull(), F.lit("ano"))
