@@ -7,12 +7,15 @@ when the box is a literal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from terrastat.functions.categories import DENSITY_BREAKS, DENSITY_LABELS, bin_left_closed
 from terrastat.functions.numbers import parse_code_text
+from terrastat.operators.outlines import owners_at
 from terrastat.operators.spatial import box_of, envelope_meets, extent
 from terrastat.plans.territory import FOCUS_MESO, register_codes
+from terrastat.session import warehouse_for
+from terrastat.sources.store import write_table
 from terrastat.sources.tables import read_table
 
 ROAD_CLASS = "trunk"
@@ -103,6 +106,31 @@ def density_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return classed.unionByName(lines)
 
 
+def density_profile(cells: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Cells per municipality and density class, and their share of the municipality's cells.
+
+    A cell belongs to the municipality whose outline contains its centre; of
+    several the smallest code has it, and cells outside every outline are
+    counted under a NULL code. Boundaries without a readable code are left out.
+    """
+    middle = [((F.col(low) + F.col(high)) / 2).alias(name) for name, low, high in (("x", "xmin", "xmax"), ("y", "ymin", "ymax"))]
+    label, ordinal = bin_left_closed(F.col("density"), DENSITY_BREAKS, DENSITY_LABELS)
+    outlines = (boundaries.withColumn("owner", parse_code_text(F.col("muni_code7"))).where(F.col("owner").isNotNull())
+                .select("owner", "wkb", "xmin", "ymin", "xmax", "ymax"))
+    located = owners_at(cells.select(*middle, label.alias("density_class"), ordinal.alias("class_ord")), outlines)
+    counts = (located.groupBy(F.col("owner").alias("munic_co"), "density_class", F.col("class_ord").cast("int").alias("class_ord"))
+              .agg(F.count("*").alias("n_cells")))
+    every = F.sum("n_cells").over(Window.partitionBy("munic_co"))
+    return counts.withColumn("share", F.col("n_cells") / every)
+
+
+def density_by_municipality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Density profile of every municipality, stored as a table."""
+    out = out_dir or warehouse_for(spark, data_dir)
+    profile = density_profile(read_table(spark, data_dir, "density_cells"), read_table(spark, data_dir, "boundaries"))
+    return write_table(profile, f"{out}/density_by_municipality")
+
+
 def density_percentiles_approx(spark: SparkSession, data_dir: str,
                                percentiles: tuple[float, ...] = PERCENTILES,
                                accuracy: int = 10000) -> DataFrame:
@@ -124,5 +152,6 @@ JOBS = (
     layer_extent,
     features_in_extent,
     density_map_layers,
+    density_by_municipality,
     density_percentiles_approx,
 )

@@ -52,3 +52,16 @@ FROM density_cells c JOIN classed k ON k.cell_id = c.cell_id, box WHERE {_MEETS.
 UNION ALL
 SELECT 'road', r.road_id, NULL, NULL FROM road_segments r, box
 WHERE r.highway = 'trunk' AND {_MEETS.format(t='r')}"""
+
+# Cells per municipality where every outline is an upright rectangle and so equals its envelope.
+DENSITY_BY_MUNICIPALITY_SQL = f"""WITH outlines AS (
+  SELECT DISTINCT TRY_CAST(trim(muni_code7) AS DOUBLE)::BIGINT AS munic_co, xmin, ymin, xmax, ymax
+  FROM boundaries WHERE TRY_CAST(trim(muni_code7) AS DOUBLE) IS NOT NULL),
+classes AS ({DENSITY_CLASSES_SQL}),
+centres AS (SELECT cell_id, any_value((xmin + xmax) / 2) AS x, any_value((ymin + ymax) / 2) AS y FROM density_cells GROUP BY cell_id),
+located AS (
+  SELECT c.cell_id, min(o.munic_co) AS munic_co
+  FROM centres c LEFT JOIN outlines o ON x BETWEEN xmin AND xmax AND y BETWEEN ymin AND ymax GROUP BY c.cell_id)
+SELECT munic_co, density_class, class_ord, count(*) AS n_cells,
+       count(*) / sum(count(*)) OVER (PARTITION BY munic_co) AS share
+FROM classes JOIN located USING (cell_id) GROUP BY munic_co, density_class, class_ord"""
