@@ -44,6 +44,24 @@ def clean_name(col: Column | str) -> Column:
     return nfc(strip_space(col))
 
 
+def _plain_letters() -> tuple[str, str]:
+    """Accented Latin capitals and the letters beneath their accents."""
+    capitals = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]) if c == c.upper()}
+    changed = {c: plain for c, plain in capitals.items() if plain != c}
+    return "".join(changed), "".join(changed.values())
+
+
+def search_form(col: Column) -> Column:
+    """Text for comparison: capitals without accents, with one space for all between letters and digits."""
+    plain = F.translate(F.regexp_replace(F.upper(col), r"\p{M}", ""), *_plain_letters())
+    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+
+
+def digit_runs(col: Column) -> Column:
+    """The runs of digits in a text, in order, with spaces between."""
+    return F.array_join(F.regexp_extract_all(col, F.lit(r"([0-9]+)")), " ")
+
+
 def remove_literals(col: Column, tokens: list[str]) -> Column:
     """Remove every occurrence of each token, in the given order, case-sensitively."""
     import re

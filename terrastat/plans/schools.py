@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from terrastat.functions.numbers import ratio, sentinel_as_zero
-from terrastat.functions.text import clean_name, remove_literals, remove_words
+from terrastat.functions.text import clean_name, digit_runs, remove_literals, remove_words, search_form
 from terrastat.operators.dedupe import latest_per_key
 from terrastat.operators.hierarchy import unit_array
+from terrastat.operators.near_texts import near_texts
 from terrastat.operators.numbering import number_rows
 from terrastat.operators.upsert import merge_latest, read_merged
 from terrastat.plans.territory import FOCUS_MESO, cleaned_register
-from terrastat.session import warehouse_for
+from terrastat.session import checkpoint_root, warehouse_for
 from terrastat.sources.store import export_csv, write_table
 from terrastat.sources.tables import read_table
 
@@ -187,9 +188,12 @@ def school_register_build(spark: SparkSession, data_dir: str, out_dir: str | Non
 # ---------------------------------------------------------------- geocoding
 
 def best_gazetteer_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return best_match(read_table(spark, data_dir, "gazetteer"))
+
+
+def best_match(gaz: DataFrame) -> DataFrame:
     """One gazetteer row per address key: greatest importance, then the
     smaller latitude, then the smaller longitude."""
-    gaz = read_table(spark, data_dir, "gazetteer")
     keys = [g for _, g in ADDRESS_KEYS]
     best = gaz.groupBy(*keys).agg(F.min_by(F.struct("lat", "long"),
                                            F.struct(-F.col("importance"), "lat", "long")).alias("_b"))
@@ -241,6 +245,43 @@ def school_address_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("address_id", *keys, "first_school", "n_schools")
 
 
+def match_addresses(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """(address_id, match, lat, long, distance) for addresses (address_id, endereco, NO_MUNICIPIO, NO_UF, CO_CEP).
+
+    'exact' addresses stand in the gazetteer as they are. 'near' ones differ from
+    an entry of the same city in spelling only: all numbers are equal, and at
+    most a tenth of the letters differ. Of several nearest entries one with the
+    same postcode is taken first, then the most important. Others stay without
+    coordinates.
+    """
+    best = best_match(gazetteer)
+    found = addresses.join(best, _address_match(addresses, best), "left").select(addresses["*"], best["lat"], best["long"]).checkpoint()
+
+    def keyed(df: DataFrame, street: str, city: str, state: str, postcode: str) -> DataFrame:
+        text = search_form(F.col(street))
+        return df.withColumns({"text": text, "numbers": digit_runs(text), "city_key": search_form(F.col(city)), "state_key": search_form(F.col(state)),
+                               "postcode": F.coalesce(F.regexp_replace(postcode, "[^0-9]", ""), F.lit(""))})
+
+    keys = ["state_key", "city_key", "numbers"]
+    open_ = keyed(found.where("lat is null"), *[s for s, _ in ADDRESS_KEYS]).select("address_id", *keys, "text", F.col("postcode").alias("wanted"))
+    entries = keyed(gazetteer, *[g for _, g in ADDRESS_KEYS]).select(*keys, F.col("text").alias("other"), "postcode", "importance", "lat", "long")
+    pairs = near_texts(open_, entries.withColumnRenamed("other", "text"), keys)
+    nearest = (pairs.groupBy(*keys, "text").agg(F.min("distance").alias("distance")).join(pairs, [*keys, "text", "distance"]))
+    rank = F.struct(F.col("wanted") != F.col("postcode"), -F.col("importance"), "lat", "long")
+    near = (open_.join(nearest, [*keys, "text"]).join(entries, [*keys, "other"]).groupBy("address_id")
+            .agg(F.min_by(F.struct("lat", "long", "distance"), rank).alias("near")).select("address_id", "near.*"))
+    exact = found.where("lat is not null").select("address_id", F.lit("exact").alias("match"), "lat", "long", F.lit(0).alias("distance"))
+    rest = found.where("lat is null").select("address_id").join(near, "address_id", "left").select(
+        "address_id", F.when(F.col("lat").isNotNull(), F.lit("near")).alias("match"), "lat", "long", "distance")
+    return exact.unionByName(rest)
+
+
+def school_address_match(spark: SparkSession, addresses: DataFrame, gazetteer: DataFrame, table: str) -> DataFrame:
+    """Match the addresses and store the result as a table."""
+    checkpoint_root(spark)
+    return write_table(match_addresses(addresses, gazetteer), table)
+
+
 # ---------------------------------------------------------------- indicators and validation
 
 def _indicators(schools: DataFrame, keys: list[str]) -> DataFrame:
