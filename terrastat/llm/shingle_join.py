@@ -1,14 +1,14 @@
 """Exact Jaccard join of texts by their word shingles.
 
 Sets are ordered by how rare their shingles are. Two similar sets must share
-several of the rarest ones, so only these go into an index of lists, sorted by
-set size. Two relations between sets save most comparisons:
+several of the rarest ones, so only these go into an index of lists. Two
+relations between sets save most comparisons:
 
-* a list is read in its order, so entries whose size or position rules out a
-  link are skipped as a block;
-* neighbours in many lists are compared first. Sets found highly similar then
-  answer for each other: they are in one class already and are only compared
-  with sets of other classes.
+* within a list, entries whose size or position rules out a link are skipped;
+* in long lists, as groups of near copies make them, all sets are compared with
+  one pivot. How they compare with each other then follows from the few
+  shingles in which each differs from the pivot, which are looked up in lists of
+  their own.
 
 No pair of sets over the threshold is missed.
 """
@@ -16,17 +16,17 @@ No pair of sets over the threshold is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrastat.llm.components import connected_components
 from terrastat.llm.texts import with_computed
-from terrastat.llm.workers import share_package
+from terrastat.llm.workers import keep_latest, share_package
 from terrastat.session import fresh_folder
 from terrastat.sources.tables import read_table
 
@@ -35,6 +35,8 @@ CELLS = 1 << 21
 CELL_PARTS = 8
 # Rare shingles that two sets have to share before they are compared.
 SHARED = 4
+# Lists with more sets than this are compared through a pivot.
+SHORT_LIST = 16
 # Word hashes weigh letters by its powers.
 FACTOR = 0xD1342543DE82EF95
 # Up to this many ids are broadcast to pick texts; more are joined by shuffling.
@@ -84,7 +86,7 @@ class Shingler:
         return np.unique(found)
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def shingler(words: int) -> Shingler:
     return Shingler(words)
 
@@ -121,10 +123,8 @@ def _needed(size, percent: int):
     return (size * percent + 99) // 100
 
 
-def _rarest(df: DataFrame, words: int, percent: int) -> DataFrame:
+def _rarest(df: DataFrame, words: int, percent: int, counts: Broadcast) -> DataFrame:
     """Add n_shingles, set_key (a digest of the set) and rarest (hashes, rarest first) to each text."""
-    counts = df.sparkSession.sparkContext.broadcast(shingle_counts(df, words))
-
     def start():
         frequency, make = counts.value, shingler(words)
 
@@ -150,17 +150,22 @@ def bounded_broadcast(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose texts are similar enough, by their whole sets."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    chosen = texts.join(bounded_broadcast(ids), F.col("doc_id") == F.col("id"), "left_semi")
+def _shingle_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """(id, shingles: the whole set) for the given ids, stored."""
+    known = ids.distinct().checkpoint()
+    chosen = texts.join(bounded_broadcast(known), F.col("doc_id") == F.col("id"), "left_semi")
 
     def start():
         make = shingler(words)
         return lambda rows: [[make.set_of(text).tobytes() for text in rows]]
 
-    sets = with_computed(chosen, "text", {"shingles": "binary"}, start).select("doc_id", "shingles").checkpoint()
+    folder = fresh_folder(texts.sparkSession, "whole-sets")
+    with_computed(chosen, "text", {"shingles": "binary"}, start).select(F.col("doc_id").alias("id"), "shingles").write.parquet(folder)
+    return texts.sparkSession.read.parquet(folder)
+
 
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of ids whose sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -170,9 +175,87 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-              .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b"))
-    return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long").distinct().checkpoint()
+    joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    return joined.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
+
+DIFFERENCE = "pivot long, id long, size long, near boolean, differs long, kept int, shingles array<long>"
+
+
+def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles in which each member (pivot, id) differs from its pivot.
+
+    Two members differ by exactly the shingles in which one of them differs from
+    the pivot and the other does not. ``near`` marks members linked to the pivot
+    itself; two of them need no comparison. ``kept`` is how many of its rarest
+    differences a member has to look up to find all others that it can be linked to.
+    """
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+                p, x = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (left, right))
+                shingles = np.setxor1d(p, x, assume_unique=True)
+                differs = len(shingles)
+                near = (100 + percent) * differs <= (100 - percent) * (len(x) + len(p))
+                # The fewest differences that this member and another one have in common if they are linked.
+                if near:
+                    common = -(-((100 + percent) * differs - (100 - percent) * (len(x) - len(p))) // (2 * (100 + percent)))
+                else:
+                    common = -(-(percent * differs - (100 - percent) * len(x)) // percent)
+                rows.append((len(x), near, differs, max(differs - max(common, 1) + 1, 0), shingles.view(np.int64)))
+            kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
+            yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("id"), *columns],
+                                             names=["pivot", "id", "size", "near", "differs", "kept", "shingles"])
+
+    folder = fresh_folder(members.sparkSession, "set-differences")
+    (members.join(sets.toDF("pivot", "left"), "pivot").join(sets.toDF("id", "right"), "id").select("pivot", "id", "left", "right")
+     .mapInArrow(tell, DIFFERENCE).write.parquet(folder))
+    return members.sparkSession.read.parquet(folder)
+
+
+def _central_pivots(differences: DataFrame) -> DataFrame:
+    """The same groups (pivot, id) with the member as pivot that differs least from what most of them have.
+
+    Most members of a group of near copies are then linked to their pivot, and only the others are compared.
+    """
+    each = differences.select("pivot", "id", F.explode("shingles").alias("shingle"))
+    groups = differences.groupBy("pivot").agg(F.count("*").alias("members"))
+    usual = (each.groupBy("pivot", "shingle").agg(F.count("*").alias("uses")).join(groups, "pivot")
+             .where("2 * uses > members").select("pivot", "shingle").checkpoint())
+    agreed = each.join(usual, ["pivot", "shingle"], "left_semi").groupBy("pivot", "id").agg(F.count("*").alias("agreed"))
+    away = (F.col("differs") - 2 * F.coalesce("agreed", F.lit(0))).alias("away")
+    # The old pivot has no differences, so members are nearer to the middle when they agree with more than half of theirs.
+    centres = (differences.join(agreed, ["pivot", "id"], "left").select("pivot", "id", away)
+               .unionByName(groups.select("pivot", F.col("pivot").alias("id"), F.lit(0).cast("long").alias("away")))
+               .groupBy("pivot").agg(F.min_by("id", F.struct("away", "id")).alias("centre")))
+    rows = differences.select("pivot", "id").unionByName(groups.select("pivot", F.col("pivot").alias("id")))
+    return rows.join(centres, "pivot").where("id <> centre").select(F.col("centre").alias("pivot"), "id").distinct().checkpoint()
+
+
+def _pairs_by_difference(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one pivot that can be linked, other than through the pivot."""
+    each = differences.select("pivot", "id", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("pivot", "shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Differences that no other member has lead to nobody; they only take up the first places.
+    shared = (each.join(common, ["pivot", "shingle"]).groupBy("pivot", "id").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared")))
+    alone = F.col("differs") - F.size("shared")
+    rows = (differences.drop("shingles").join(shared, ["pivot", "id"]).withColumn("alone", alone)
+            .select("pivot", "id", "size", "near", "differs", "kept", "alone", F.posexplode("shared.shingle").alias("place", "shingle"))
+            .withColumn("position", F.col("alone") + F.col("place")).where("position < kept"))
+    folder = fresh_folder(differences.sparkSession, "difference-lists")
+    rows.write.parquet(folder)
+    rows = differences.sparkSession.read.parquet(folder)
+    x, y = rows.alias("x"), rows.alias("y")
+    sizes = F.col("x.size") + F.col("y.size")
+    # Twice the differences that both need in common, and twice what they can still have from this one on.
+    needed = F.col("x.differs") + F.col("y.differs") - sizes * (100 - percent) / (100 + percent)
+    left = 2 * F.least(F.col("x.differs") - F.col("x.position"), F.col("y.differs") - F.col("y.position"))
+    return (x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
+                   & ~(F.col("x.near") & F.col("y.near")) & (left >= needed - 1e-6)
+                   & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
 def similar_texts(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -189,59 +272,48 @@ def similar_texts(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     share_package(spark)
     texts = df.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     table = fresh_folder(spark, "shingle-sets")
-    _rarest(texts, words, percent).write.parquet(table)
+    counts = spark.sparkContext.broadcast(shingle_counts(texts, words))
+    _rarest(texts, words, percent, counts).write.parquet(table)
+    counts.destroy()
     rows = spark.read.parquet(table)
     # One row stands for all texts with the same set.
     sets = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
             .agg(F.min_by(F.struct("doc_id", "n_shingles", "rarest"), "doc_id").alias("row")).select("row.*"))
-    place = Window.partitionBy("shingle").orderBy("size", "id")
     lists = fresh_folder(spark, "shingle-lists")
-    (sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"),
-                 F.posexplode("rarest").alias("position", "shingle"))
-     .withColumns({"before": F.lag("id").over(place), "size_before": F.lag("size").over(place),
-                   "after": F.lead("id").over(place)})
-     .where("before is not null or after is not null").drop("after").write.parquet(lists))
+    uses = Window.partitionBy("shingle")
+    (sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("position", "shingle"))
+     .withColumns({"uses": F.count("*").over(uses), "pivot": F.min(F.struct("size", "id")).over(uses)["id"]})
+     .where("uses > 1").write.parquet(lists))
     entries = spark.read.parquet(lists)
-
-    def enough(larger) -> Column:
-        return F.count("*") >= F.least(F.lit(SHARED), F.min(_needed_column(larger, percent)))
-
-    near = (entries.where(F.col("before").isNotNull() & (F.col("size_before") * 100 >= F.col("size") * percent))
-            .groupBy(F.col("before").alias("a"), F.col("id").alias("b")).agg(enough("size").alias("enough"))
-            .where("enough and a <> b").select("a", "b").checkpoint())
-    links = _linked(near, texts, words, percent)
+    # A link shows in a long list, or in as many short ones as two similar sets have to share.
+    short = _pairs_in_lists(entries.where(F.col("uses") <= SHORT_LIST), percent).checkpoint()
+    members = entries.where((F.col("uses") > SHORT_LIST) & (F.col("id") != F.col("pivot"))).select("pivot", "id").distinct().checkpoint()
+    ends = [short.select(F.explode(F.array("a", "b")).alias("id")), members.select(F.explode(F.array("pivot", "id")).alias("id"))]
+    whole = _shingle_sets(ends[0].unionByName(ends[1]), texts, words)
+    differences = _differences(_central_pivots(_differences(members, whole, percent)), whole, percent)
+    pairs = short.unionByName(_pairs_by_difference(differences, percent)).distinct()
+    links = (_linked(pairs, whole, percent)
+             .unionByName(differences.where("near").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()))
     classes = connected_components(links)
-    labelled = (entries.select("shingle", "id", "size", "position")
-                .join(classes, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    x, y = labelled.alias("x"), labelled.alias("y")
-    overlap = _ceil_div(F.col("x.size") + F.col("y.size"), percent)
-    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.id") < F.col("y.id"))))
-                   & (F.col("x.size") * 100 >= F.col("y.size") * percent)
-                   # What can still be shared from here on; true for the first common shingles of similar sets.
-                   & (F.least(F.col("x.size") - F.col("x.position"), F.col("y.size") - F.col("y.position")) + SHARED - 1 >= overlap))
-            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-            .agg(enough("y.size").alias("enough")).where("enough").select("a", "b").checkpoint())
-    between = _linked(rest, texts, words, percent)
-    for end in ("a", "b"):
-        found = classes.toDF(end, "found")
-        between = between.join(found, end, "left").withColumn(end, F.coalesce("found", end)).drop("found")
-    merged = connected_components(between).toDF("component", "merged")
     named = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"))
-             .join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
-             .join(merged, "component", "left").select("set_key", F.coalesce("merged", "component").alias("component_id")))
+             .join(classes, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id")))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (rows.select("doc_id", "n_shingles", "set_key", "text_hash").join(named, "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), "text_hash"))
 
 
-def _needed_column(size: str, percent: int) -> Column:
-    return F.floor((F.col(size) * percent + 99) / 100)
-
-
-def _ceil_div(sizes: Column, percent: int) -> Column:
-    """The overlap that two sets of these sizes together need."""
-    return F.ceil(sizes * percent / (100 + percent) - 1e-9)
+def _pairs_in_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that stand together in as many lists as two similar sets have to."""
+    x, y = entries.alias("x"), entries.alias("y")
+    overlap = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent) - 1e-9)
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle"))
+                   & ((F.col("x.size") < F.col("y.size")) | ((F.col("x.size") == F.col("y.size")) & (F.col("x.id") < F.col("y.id"))))
+                   & (F.col("x.size") * 100 >= F.col("y.size") * percent)
+                   # What can still be shared from here on; true for the first common shingles of similar sets.
+                   & (F.least(F.col("x.size") - F.col("x.position"), F.col("y.size") - F.col("y.position")) + SHARED - 1 >= overlap))
+            .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+            .agg((F.count("*") >= F.least(F.lit(SHARED), F.min(F.floor((F.col("y.size") * percent + 99) / 100)))).alias("enough"))
+            .where("enough").select("a", "b"))
 
 
 def similar_documents(spark, data_dir: str) -> DataFrame:

@@ -48,6 +48,34 @@ def test_shingle_join_equals_brute_force(spark):
     assert all((r.n_shingles, r.component_id) == (len(sets[r.doc_id]), want[r.doc_id]) for r in found)
 
 
+def test_large_groups_of_near_copies_equal_brute_force(spark):
+    draw, rows = random.Random(11), []
+    for base, copies in ((40, 150), (70, 60)):
+        words = [f"b{base}w{n}" for n in range(base)]
+        for _ in range(copies):
+            copy = list(words)
+            for _ in range(draw.choice([0, 1, 1, 2, 3, 4])):
+                place = draw.randrange(len(copy))
+                copy[place:place + draw.randrange(2)] = [draw.choice(["x", "y"]) + str(draw.randrange(30))]
+            rows.append((len(rows) * 7 % 1009, " ".join(copy)))
+    # A passage that many different texts share.
+    rows += [(2000 + n, " ".join([f"own{n}a{k}" for k in range(draw.randrange(25))] + [f"p{k}" for k in range(30)])) for n in range(80)]
+    sets = {i: {tuple(w[k:k + 3]) for k in range(len(w) - 2)} for i, t in rows for w in [t.split()]}
+    for percent in (80, 90):
+        links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+        want = components_by_hand(sets, links)
+        found = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=percent).collect()
+        assert {r.doc_id: r.component_id for r in found} == want
+
+
+def components_by_hand(ids, links):
+    root = {i: i for i in ids}
+    while changed := [(a, b) for a, b in links if root[a] != root[b]]:
+        for a, b in changed:
+            root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
 def test_shingles_do_not_depend_on_earlier_texts():
     shingler = shingle_join.Shingler(3)
     first = shingler.set_of("a b c").tolist()
