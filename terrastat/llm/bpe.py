@@ -15,7 +15,7 @@ import json
 import os
 import re
 from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import regex
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from terrastat.llm.automata import SuffixAutomaton
 from terrastat.llm.texts import ChunkTable, with_computed
+from terrastat.llm.workers import keep_latest
 from terrastat.sources.tables import read_table
 
 # The vocabulary's own split of text into pieces, from its public description.
@@ -289,7 +290,7 @@ class BytePairCodec:
         return b"".join(self.byte_table[np.asarray(ids, dtype=np.int64)].tolist()).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def codec(path: str) -> BytePairCodec:
     """One codec per Python worker and vocabulary file."""
     return BytePairCodec(path)

@@ -25,7 +25,7 @@ from terrastat.sources.tables import read_table
 # Letters A-Z in lower case, other letters of ASCII as they are, all else of ASCII as a space.
 LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 # Counted words a task holds before it hands them on.
-HELD_WORDS = 300_000
+HELD_WORDS = 800_000
 # Shares are whole parts of this number, plus one.
 SCALE = 1_000_000_000
 

@@ -8,7 +8,6 @@ lengths into bits a character, the closer the text is to it.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import regex
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from terrastat.llm.automata import SuffixAutomaton
 from terrastat.llm.texts import with_computed
+from terrastat.llm.workers import keep_latest
 from terrastat.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -100,7 +100,7 @@ class CrossParser:
         return found
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
     """One parser per Python worker and set of references."""
     return CrossParser(references)

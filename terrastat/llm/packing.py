@@ -14,7 +14,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -27,7 +26,7 @@ from tokenizers import Tokenizer
 
 from terrastat.llm.bpe import byte_of_symbol
 from terrastat.llm.texts import SLICE_ROWS, ChunkTable
-from terrastat.llm.workers import share_package
+from terrastat.llm.workers import keep_latest, share_package
 from terrastat.sources.tables import read_table
 
 PIECE_SCHEMA = ("start long, length long, ids binary, doc_tokens long, "
@@ -50,8 +49,8 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.symbols = {byte: symbol for symbol, byte in byte_of_symbol().items()}
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.pieces = ChunkTable(self._encode_piece, limit=400_000)
-        self.words = ChunkTable(self._encode_word, limit=500_000)
+        self.pieces = ChunkTable(self._encode_piece, limit=150_000)
+        self.words = ChunkTable(self._encode_word, limit=200_000)
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a text without white space.
@@ -77,7 +76,7 @@ class WordTokenizer:
                 for text in texts]
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
     return WordTokenizer(path, end_id)
 

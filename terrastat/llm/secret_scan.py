@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from functools import lru_cache
 
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrastat.llm.texts import with_computed
+from terrastat.llm.workers import keep_latest
 from terrastat.sources.tables import read_table
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -70,7 +70,7 @@ class Novelty:
         return len(self.compressor.compress(context + string.encode("utf-8"))) - len(self.compressor.compress(context))
 
 
-@lru_cache(maxsize=1)
+@keep_latest
 def novelty() -> Novelty:
     return Novelty()
 

@@ -4,12 +4,32 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 shared: set[str] = set()
+kept: dict[tuple, object] = {}
+
+
+def keep_latest(make: Callable) -> Callable:
+    """Let a process keep the latest result of ``make`` for its next tasks.
+
+    All functions marked so share one place: a worker that goes on to another
+    job drops the tables of the last one, and its memory doesn't add up.
+    """
+    @wraps(make)
+    def get(*args):
+        key = (make.__module__, make.__qualname__, args)
+        if key not in kept:
+            kept.clear()
+            kept[key] = make(*args)
+        return kept[key]
+
+    return get
 
 
 def share_package(spark: SparkSession) -> None:
