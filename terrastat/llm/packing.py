@@ -49,8 +49,8 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.symbols = {byte: symbol for symbol, byte in byte_of_symbol().items()}
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.pieces = ChunkTable(self._encode_piece, limit=150_000)
-        self.words = ChunkTable(self._encode_word, limit=200_000)
+        self.pieces = ChunkTable(self._encode_piece, limit=400_000)
+        self.words = ChunkTable(self._encode_word, limit=500_000)
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a text without white space.
@@ -75,6 +75,11 @@ class WordTokenizer:
         return [np.frombuffer(b"".join([*map(self.words.__getitem__, (text or "").replace("\n", " ").split(" ")), self.end]), dtype="<u4")
                 for text in texts]
 
+    def forget(self) -> None:
+        """Give back the memory of all words; common ones are soon learnt again."""
+        self.words.clear()
+        self.pieces.clear()
+
 
 @keep_latest
 def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
@@ -167,7 +172,7 @@ def pack_texts(df: DataFrame, tokenizer: str | None = None, end_id: int = 1, tex
     names = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(path, end_id).encode
+        words = word_tokenizer(path, end_id)
         packer = Packer(max_tokens, max_segments, max_loss_tokens)
         held: dict[int, list] = {}  # number of an example: its key, ids and tokens not yet placed
         sequence = TaskContext.get().partitionId() * PER_PARTITION
@@ -198,7 +203,7 @@ def pack_texts(df: DataFrame, tokenizer: str | None = None, end_id: int = 1, tex
             key_type = batch.schema.field("key").type
             for first in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(first, SLICE_ROWS)
-                ids = encode(part.column("text").to_pylist())
+                ids = words.encode(part.column("text").to_pylist())
                 numbers = np.arange(count, count + len(ids))
                 count += len(ids)
                 held.update({n: [k, i, len(i)] for n, k, i in zip(numbers.tolist(), part.column("key").to_pylist(), ids, strict=True)})
@@ -207,6 +212,7 @@ def pack_texts(df: DataFrame, tokenizer: str | None = None, end_id: int = 1, tex
                 yield batch_of(place(last=False))
         if key_type is not None:
             yield batch_of(place(last=True))
+        words.forget()
 
     share_package(df.sparkSession)
     kind = rows.schema["key"].dataType.simpleString()
