@@ -145,6 +145,33 @@ def redistribute_unknown_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return redistribute(harmonize(records(spark, data_dir)))
 
 
+def spread_unknown_in_persons(harmonized: DataFrame) -> DataFrame:
+    """Spread people of unknown age over the known groups, each person whole.
+
+    Every group gets its share rounded down. The persons left over go one each to
+    the groups that lost the greatest fractions, younger groups first. Without
+    people of known age a municipality's rows stay as they are.
+    """
+    group = Window.partitionBy("munic_co", "ano", "sex")
+    unknown = F.col("grid").eqNullSafe(UNKNOWN_AGE)
+    rows = harmonized.withColumns({"unknown": unknown, "people": F.coalesce(F.sum(F.when(unknown, F.col("pop"))).over(group), F.lit(0)),
+                                   "known": F.coalesce(F.sum(F.when(~unknown, F.col("pop"))).over(group), F.lit(0))})
+    spread = F.when((F.col("known") > 0) & ~F.col("unknown"), F.col("people") * F.col("pop"))
+    rows = rows.withColumns({"whole": F.call_function("div", spread, F.col("known")), "lost": F.try_mod(spread, F.col("known"))})
+    place = F.row_number().over(group.orderBy(F.col("lost").desc_nulls_last(), leading_integer(F.col("grid")).asc_nulls_last(), "grid"))
+    rows = rows.withColumns({"place": place, "left": F.col("people") - F.coalesce(F.sum("whole").over(group), F.lit(0))})
+    more = F.col("whole") + (F.col("place") <= F.col("left")).cast("bigint")
+    return (rows.where((F.col("known") <= 0) | ~F.col("unknown"))
+            .select("munic_co", "ano", "sex", "grid", (F.col("pop") + F.coalesce(more, F.lit(0))).cast("bigint").alias("pop")))
+
+
+def unknown_age_whole_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Historic age groups with people of unknown age spread in whole persons, stored as a table."""
+    out = out_dir or warehouse_for(spark, data_dir)
+    historic = harmonize(records(spark, data_dir)).where(F.col("ano") < LATEST_YEAR)
+    return write_table(spread_unknown_in_persons(historic), f"{out}/unknown_age_whole_persons")
+
+
 def _structure_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redistributed historic rows and harmonised latest rows, stacked, with
     the structure's ordered age group (NULL for labels outside it)."""
@@ -286,6 +313,7 @@ JOBS = (
     age_export_ingest,
     harmonize_age_labels,
     redistribute_unknown_age,
+    unknown_age_whole_persons,
     age_sex_structure_build,
     age_pyramid,
     age_structure_all_municipalities,
