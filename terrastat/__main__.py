@@ -11,10 +11,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from terrastat.plans import age, panel, population, schools, spatial, territory
+from terrastat.plans import (addresses, age, areas, indicators, panel, population, residence, revisions, schools,
+                             spatial, territory)
 from terrastat.session import build_session
 
-_MODULES = (territory, population, panel, age, schools, spatial)
+_MODULES = (territory, population, panel, age, schools, spatial, areas, revisions, residence, addresses, indicators)
 
 
 def jobs() -> dict:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from terrastat.__main__ import jobs, main
-from terrastat.plans import age, panel, population, schools, spatial, territory
+from terrastat.plans import (addresses, age, areas, indicators, panel, population, residence, revisions, schools,
+                             spatial, territory)
 
 from tests.conftest import data_dir
 
 
 def test_lists_jobs():
     names = jobs()
-    listed = [job.__name__ for module in (age, panel, population, schools, spatial, territory) for job in module.JOBS]
+    modules = (addresses, age, areas, indicators, panel, population, residence, revisions, schools, spatial, territory)
+    listed = [job.__name__ for module in modules for job in module.JOBS]
     assert sorted(names) == sorted(listed)
     assert "territorial_rollup" in names and "school_geocode" in names and "read_register" not in names
 
