@@ -30,6 +30,7 @@ class Rule:
 RULES = (Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 ROUNDS_PER_CHECKPOINT = 4
+LONGEST_HOST = 253  # characters of a name in the domain name system
 
 
 def after_scheme(url: Column) -> Column:
@@ -59,21 +60,22 @@ def ruling(rules: tuple[Rule, ...], host: Column, path: Column) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """(source, target, weight) between different hosts, from pages (host, html).
 
-    Links come from href and src values with a host of their own. A subdomain
-    and the domain above it, down to two labels, also link with each other, so
-    hosts without outside links still belong to their site.
+    Links come from href and src values with a host of their own. A host and the
+    nearest domain above it that has pages also link with each other, so hosts
+    without outside links still belong to their site. A suffix that many sites
+    share, like co.uk, has no pages and links nobody.
     """
     addresses = F.regexp_extract_all("html", F.lit(r"""(?i)(?:href|src)\s*=\s*["']?(?:https?:)?(//[^"'\s>]+)"""), F.lit(1))
     outside = (pages.select(F.col("host").alias("source"), F.explode(addresses).alias("target"))
                .withColumn("target", host_of(F.concat(F.lit("x:"), "target"))))
-    hosts = (pages.select("host").unionByName(outside.select(F.col("target").alias("host"))).distinct())
+    serving = pages.select("host").distinct()
+    hosts = serving.unionByName(outside.select(F.col("target").alias("host"))).distinct()
     labels = F.split("host", r"\.")
-    above = F.transform(F.sequence(F.lit(0), F.size(labels) - 2),
-                        lambda i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    domains = hosts.where(F.size(labels) > 2).select(F.explode(F.arrays_zip(F.slice(above, 1, F.size(above) - 1).alias("a"),
-                                                                            F.slice(above, 2, F.size(above)).alias("b"))).alias("step")).distinct()
-    within = domains.select(F.explode(F.array(F.struct(F.col("step.a").alias("source"), F.col("step.b").alias("target")),
-                                              F.struct(F.col("step.b").alias("source"), F.col("step.a").alias("target")))).alias("link")).select("link.*")
+    above = F.transform(F.sequence(F.lit(2), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    within = (hosts.where((F.size(labels) > 2) & (F.length("host") <= LONGEST_HOST)).select("host", F.explode(above).alias("domain"))
+              .join(serving.withColumnRenamed("host", "domain"), "domain").groupBy("host").agg(F.max_by("domain", F.length("domain")).alias("domain"))
+              .select(F.inline(F.array(F.struct(F.col("host").alias("source"), F.col("domain").alias("target")),
+                                       F.struct(F.col("domain").alias("source"), F.col("host").alias("target"))))))
     return (outside.unionByName(within).where("source <> target and source <> '' and target <> ''")
             .groupBy("source", "target").agg(F.count("*").alias("weight")))
 
@@ -82,16 +84,15 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: in
     """(host, trust, distrust) by personalised PageRank.
 
     ``seeds`` (host, trust, distrust) is where each starts; trust follows the
-    links, distrust runs against them. Hosts that neither reaches are absent.
+    links, distrust runs against them. Both are measured in seeds, so one blocked
+    page weighs as much as one allowed page. Hosts that neither reaches are absent.
     """
     checkpoint_root(links.sparkSession)
     ways = (links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("onward"), "weight")
             .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("onward"), "weight")))
     total = ways.groupBy("kind", "host").agg(F.sum("weight").alias("total"))
     ways = ways.join(total, ["kind", "host"]).select("kind", "host", "onward", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
-    starts = seeds.unpivot("host", ["trust", "distrust"], "kind", "rank").where("rank > 0")
-    sums = starts.groupBy("kind").agg(F.sum("rank").alias("sum"))
-    starts = starts.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("rank") / F.col("sum")).alias("rank")).checkpoint()
+    starts = seeds.unpivot("host", ["trust", "distrust"], "kind", "rank").where("rank > 0").select("kind", "host", "rank").checkpoint()
     ranks = starts
     for turn in range(1, rounds + 1):
         moved = (ranks.join(ways, ["kind", "host"])

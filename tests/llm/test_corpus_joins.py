@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -152,6 +153,43 @@ def test_pages(spark):
         7: ("good.com", "/fr/1", "com/fr/", "allow"), 8: ("fine.net", "/", None, "allow")}
 
 
+def verdicts(spark, *pages):
+    rows = [(n, url, html) for n, (url, html) in enumerate(pages)]
+    return [r.verdict for r in url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_sites_with_a_common_suffix_are_judged_apart(spark):
+    rules = (url_filter.Rule("block", "a.co.uk", "/bad/"), url_filter.Rule("allow", "fine.net", "/good/"))
+    urls = ["http://a.co.uk/bad/1", "http://a.co.uk/x", "http://b.co.uk/x", "http://www.a.co.uk/y", "http://deep.down.a.co.uk/y", "http://co.uk.example/"]
+    pages = spark.createDataFrame([(n, url, "") for n, url in enumerate(urls)], "page_id long, url string, html string")
+    found = url_filter.judge_pages(pages, rules).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "block", "allow", "block", "block", "allow"]
+
+
+def test_one_blocked_page_among_many_allowed_ones(spark):
+    mixed = [(f"http://site.com/fr/{n}", "") for n in range(50)] + [("http://site.com/de/1", ""), ("http://site.com/other", "")]
+    assert verdicts(spark, *mixed) == ["allow"] * 50 + ["block", "allow"]
+    assert verdicts(spark, ("http://site.com/fr/1", ""), ("http://site.com/de/1", ""), ("http://site.com/de/2", ""), ("http://site.com/x", ""))[-1] == "block"
+
+
+def test_trust_and_distrust_equal_pagerank_by_matrix(spark):
+    names, links = "abcde", [("a", "b", 1), ("a", "c", 3), ("b", "c", 1), ("c", "a", 2), ("d", "c", 1), ("c", "e", 2)]
+    seeds = {"a": (2.0, 0.0), "d": (1.0, 0.0), "e": (0.0, 5.0), "b": (0.0, 1.0)}
+    found = {r.host: (r.trust, r.distrust) for r in url_filter.spread(
+        spark.createDataFrame(links, "source string, target string, weight long"),
+        spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double")).collect()}
+    weights = np.zeros((5, 5))
+    for source, target, weight in links:
+        weights[names.index(source), names.index(target)] = weight
+    for kind, ways in enumerate((weights, weights.T)):
+        moves = ways / np.maximum(ways.sum(axis=1, keepdims=True), 1)
+        start = np.array([seeds.get(h, (0, 0))[kind] for h in names])
+        rank = start
+        for _ in range(12):
+            rank = 0.15 * start + 0.85 * rank @ moves
+        assert [found.get(h, (0, 0))[kind] for h in names] == pytest.approx(rank.tolist())
+
+
 def test_near_copy_stage_keeps_one_of_each_group(spark):
     text = " ".join(f"w{n}" for n in range(60))
     other = " ".join(f"v{n}" for n in range(60))
