@@ -23,14 +23,20 @@ from terrastat.llm.texts import with_computed
 from terrastat.sources.tables import read_table
 
 KEY_CONF = "spark.terrastat.pseudonym.key"
-KINDS = ("email", "card", "iban", "phone", "ip", "date")
+KINDS = ("email", "card", "iban", "phone", "id", "ip", "date", "named")
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December")
+MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS) + ")"
 PATTERNS = re.compile(
     r"(?P<email>(?<![\w.+\u00C0-\u024F-])[A-Za-z0-9\u00C0-\u024F][A-Za-z0-9\u00C0-\u024F._+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<iban>\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b)"
-    r"|(?P<phone>(?<![\w+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?!\w))"
-    r"|(?P<date>(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}(?P<mark>[./])[0-9]{1,2}(?P=mark)[0-9]{4})(?![\w-]))"
-    r"|(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9]))"
-    r"|(?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-]))", re.ASCII)
+    r"|(?P<phone>(?<![\w+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?!\w)"
+    r"|(?<!\w)\([0-9]{2,4}\)[ \u00A0]?[0-9]{3,5}[ \u00A0-][0-9]{4}(?![\w-]))"
+    r"|(?P<id>(?<![\w.-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![\w-]))"
+    rf"|(?P<named>(?<![\w.-])(?:[0-9]{{1,2}}\x20{MONTH}\x20|{MONTH}\x20[0-9]{{1,2}},?\x20)[0-9]{{4}}(?![\w-]))"
+    r"|(?P<date>(?<![\w.-])(?:[0-9]{4}(?P<sign>[-/])[0-9]{2}(?P=sign)[0-9]{2}|[0-9]{1,2}(?P<mark>[./])[0-9]{1,2}(?P=mark)[0-9]{4})(?![\w-]))"
+    r"|(?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])"
+    r"|(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]))"
+    r"|(?P<card>(?<![\w-])[0-9](?:[ \u00A0-]?[0-9]){12,18}(?![\w-]))", re.ASCII)
 # What may stand for a letter or digit in an address, by kind; other signs stay.
 ALPHABETS = {"0": "0123456789", "a": ascii_lowercase,
              "é": "".join(c for c in map(chr, range(0xDF, 0x250)) if c.isalpha() and c == c.lower() and c.upper().lower() == c)}
@@ -106,25 +112,56 @@ def new_iban(string: str, permute: Permutation) -> str | None:
 
 
 def new_phone(string: str, permute: Permutation) -> str | None:
-    country = re.match(r"\+[0-9]{1,3}", string)[0]
+    country = re.match(r"(?:\+[0-9]{1,3})?", string)[0]
     local = digits_of(string[len(country):])
     if not 6 <= len(local) <= 14:
         return None
     return country + refill(string[len(country):], new_digits(local, "phone", permute))
 
 
+def person_check(digits: str) -> str:
+    """The two check digits behind the nine of a Brazilian taxpayer number."""
+    for weight in (10, 11):
+        rest = sum(int(digit) * (weight - place) for place, digit in enumerate(digits)) * 10 % 11
+        digits += str(rest % 10)
+    return digits[9:]
+
+
+def issued(digits: str) -> bool:
+    """Whether a US social security number may exist."""
+    return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
+
+
+def new_id(string: str, permute: Permutation) -> str | None:
+    """Taxpayer numbers with dots keep valid check digits; social security numbers stay among those that may exist."""
+    digits = digits_of(string)
+    if "." in string:
+        if person_check(digits[:9]) != digits[9:] or len(set(digits)) == 1:
+            return None
+        fresh = new_digits(digits[:9], "person", permute)
+        return refill(string, fresh + person_check(fresh))
+    if not issued(digits):
+        return None
+    digits = new_digits(digits, "security", permute)
+    while not issued(digits):
+        digits = new_digits(digits, "security", permute)
+    return refill(string, digits)
+
+
 def new_ip(string: str, permute: Permutation) -> str | None:
     try:
-        value = int(ipaddress.IPv4Address(string))
+        address = ipaddress.ip_address(string)
     except ValueError:
         return None
-    return str(ipaddress.IPv4Address(permute(value, 1 << 32, "ip")))
+    if address.version == 6 and (len(re.findall(r"[0-9A-Fa-f]+", string)) < 2 or not digits_of(string)):
+        return None  # such as a::b in program text
+    return str(type(address)(permute(int(address), 1 << address.max_prefixlen, "ip" if address.version == 4 else "ip6")))
 
 
 def new_date(string: str, permute: Permutation) -> str | None:
     """Year first, or day, month and year (month first where only that is a date)."""
     numbers = [int(n) for n in re.findall(r"[0-9]+", string)]
-    orders = [(0, 1, 2)] if "-" in string else [(2, 1, 0), (2, 0, 1)]
+    orders = [(0, 1, 2)] if re.match("[0-9]{4}", string) else [(2, 1, 0), (2, 0, 1)]
     for order in orders:
         try:
             day = datetime.date(*(numbers[i] for i in order)).toordinal() - FIRST_DAY
@@ -137,6 +174,19 @@ def new_date(string: str, permute: Permutation) -> str | None:
     return None
 
 
+def new_named_date(string: str, permute: Permutation) -> str | None:
+    """Dates with an English month name get the day that the same date gets in numbers."""
+    name, (day, year) = re.search("[A-Za-z]+", string)[0], re.findall("[0-9]+", string)
+    month = next(n for n, known in enumerate(MONTHS, 1) if known.startswith(name))
+    fresh = new_date(f"{year}-{month:02d}-{int(day):02d}", permute)
+    if fresh is None:
+        return None
+    year, month, day = fresh.split("-")
+    word = MONTHS[int(month) - 1]
+    numbers = iter((str(int(day)), year))
+    return re.sub("[A-Za-z]+|[0-9]+", lambda part: next(numbers) if part[0].isdigit() else word[:3] if len(name) == 3 and name != "May" else word, string)
+
+
 def new_email(string: str, permute: Permutation) -> str | None:
     """Letters and digits before the @ change within their kind; the domain stays."""
     local, _, domain = string.partition("@")
@@ -153,15 +203,16 @@ def new_email(string: str, permute: Permutation) -> str | None:
     return "".join(reversed(fresh)) + "@" + domain
 
 
-CHANGE = {"email": new_email, "card": new_card, "iban": new_iban, "phone": new_phone, "ip": new_ip, "date": new_date}
-# Every value has an @ or two digits with at most one sign between them; texts without are left at once.
-POSSIBLE = re.compile(r"@|[0-9][ .-]?[0-9]")
+CHANGE = {"email": new_email, "card": new_card, "iban": new_iban, "phone": new_phone, "id": new_id, "ip": new_ip, "date": new_date,
+          "named": new_named_date}
+# Every value has an @, two colons or two digits with at most one sign between them; texts without are left at once.
+POSSIBLE = re.compile(r"@|[0-9][ \u00A0.-]?[0-9]|:[0-9A-Fa-f]{0,4}:")
 # Formats with spaces can run on into a number or word that stands behind the value.
-SPACED = {"card": re.compile("[ -]"), "iban": re.compile(" "), "phone": re.compile("[ .-]")}
+SPACED = {"card": re.compile("[ \u00A0-]"), "iban": re.compile(" "), "phone": re.compile("[ .-]")}
 
 
 # Usual ways to write whole card numbers and IBANs.
-USUAL = re.compile(r"[0-9]{13,19}|[0-9]{4}(?P<sign>[ -])(?:[0-9]{4}(?P=sign)[0-9]{4}(?P=sign)[0-9]{4}|[0-9]{6}(?P=sign)[0-9]{4,5})"
+USUAL = re.compile(r"[0-9]{13,19}|[0-9]{4}(?P<sign>[ \u00A0-])(?:[0-9]{4}(?P=sign)[0-9]{4}(?P=sign)[0-9]{4}|[0-9]{6}(?P=sign)[0-9]{4,5})"
                    r"|[A-Z]{2}[A-Z0-9]{13,}")
 
 
@@ -177,7 +228,7 @@ def ends_to_try(text: str, match: re.Match) -> list[int]:
 
 def grouped_like_card(string: str) -> bool:
     """Whether no group of digits is shorter than three, as in lists of small numbers."""
-    return all(len(group) >= 3 for group in re.split("[ -]", string))
+    return all(len(group) >= 3 for group in re.split("[ \u00A0-]", string))
 
 
 def pseudonymise(text: str, permute: Permutation) -> tuple[str, int]:
