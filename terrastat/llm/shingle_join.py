@@ -33,6 +33,8 @@ from terrastat.sources.tables import read_table
 # Shingles are counted in this many cells; the counts (8 MB) go to every task.
 CELLS = 1 << 21
 CELL_PARTS = 8
+# So many of the shingles that turn out to be in many texts' lists are told to every task (12 MB), the most frequent first.
+FREQUENT = 1_000_000
 # Rare shingles that two sets have to share before they are compared.
 SHARED = 4
 # Lists with more sets than this are compared through a pivot.
@@ -123,21 +125,72 @@ def _needed(size, percent: int):
     return (size * percent + 99) // 100
 
 
-def _rarest(df: DataFrame, words: int, percent: int, counts: Broadcast) -> DataFrame:
+class RareFirst:
+    """Puts the shingles of a set in one order for all sets, the rarest first.
+
+    Cells tell how rare a shingle is, but each cell counts many shingles on a
+    large corpus. ``frequent`` (sorted upper halves of hashes) with their
+    ``uses`` come last, however rare their cells are.
+    """
+
+    def __init__(self, cells: np.ndarray, frequent: np.ndarray | None = None, uses: np.ndarray | None = None):
+        self.cells, self.frequent, self.uses = cells, frequent, uses
+
+    def first(self, hashes: np.ndarray, count: int) -> np.ndarray:
+        weights = self.cells[(hashes & np.uint64(len(self.cells) - 1)).astype(np.int64)].astype(np.int64)
+        if self.frequent is not None and len(self.frequent):
+            upper = (hashes >> np.uint64(32)).astype(np.uint32)
+            place = np.minimum(np.searchsorted(self.frequent, upper), len(self.frequent) - 1)
+            weights = np.where(self.frequent[place] == upper, (1 << 32) + self.uses[place], weights)
+        return hashes[np.argsort(weights, kind="stable")[:count]]
+
+
+def _prefix(size: int, percent: int) -> int:
+    """How many of its rarest shingles a set needs to meet every similar one SHARED times."""
+    return min(size - _needed(size, percent) + SHARED, size)
+
+
+def frequent_shingles(df: DataFrame, words: int, percent: int, order: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Upper halves of shingles that are among the rarest of more than SHORT_LIST texts, and of how many; at most FREQUENT.
+
+    Twice as many of each text's rarest are counted as it needs, as others move up when frequent ones go last.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make, rare = shingler(words), order.value
+        for batch in batches:
+            sets = (make.set_of(text.as_py()) for text in batch.column("text"))
+            found = [rare.first(hashes, 2 * _prefix(len(hashes), percent)) for hashes in sets]
+            hashes = (np.concatenate([*found, np.empty(0, np.uint64)]) >> np.uint64(32)).astype(np.uint32)
+            part = hashes % np.uint32(parts)
+            hashes = hashes[np.argsort(part, kind="stable")]
+            cuts = np.cumsum(np.bincount(part, minlength=parts))[:-1]
+            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([x.tobytes() for x in np.split(hashes, cuts)], pa.binary())],
+                                             names=["part", "hashes"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.frombuffer(value.as_buffer(), dtype=np.uint32) for batch in batches for value in batch.column("hashes")]
+        hashes, uses = np.unique(np.concatenate([*found, np.empty(0, np.uint32)]), return_counts=True)
+        often = uses > SHORT_LIST
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[often].astype(np.int64)), pa.array(uses[often].astype(np.int64))], names=["shingle", "uses"])
+
+    rows = (df.select("text").mapInArrow(deal, "part int, hashes binary").repartition("part").mapInArrow(count, "shingle long, uses long")
+            .orderBy(F.desc("uses"), "shingle").limit(FREQUENT).toArrow())
+    hashes = rows.column("shingle").to_numpy().astype(np.uint32)
+    by_hash = np.argsort(hashes)
+    return hashes[by_hash], rows.column("uses").to_numpy()[by_hash]
+
+
+def _rarest(df: DataFrame, words: int, percent: int, order: Broadcast) -> DataFrame:
     """Add n_shingles, set_key (a digest of the set) and rarest (hashes, rarest first) to each text."""
     def start():
-        frequency, make = counts.value, shingler(words)
+        rare, make = order.value, shingler(words)
 
         def compute(texts):
-            sizes, keys, prefixes = [], [], []
-            for text in texts:
-                hashes = make.set_of(text)
-                kept = min(len(hashes) - _needed(len(hashes), percent) + SHARED, len(hashes))
-                order = np.argsort(frequency[(hashes & np.uint64(CELLS - 1)).astype(np.int64)], kind="stable")
-                sizes.append(len(hashes))
-                keys.append(xxhash.xxh3_128_digest(hashes.tobytes()))
-                prefixes.append(hashes[order[:kept]].view(np.int64))
-            return [sizes, keys, prefixes]
+            sets = [make.set_of(text) for text in texts]
+            return [[len(hashes) for hashes in sets], [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets],
+                    [rare.first(hashes, _prefix(len(hashes), percent)).view(np.int64) for hashes in sets]]
 
         return compute
 
@@ -272,9 +325,12 @@ def similar_texts(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     share_package(spark)
     texts = df.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     table = fresh_folder(spark, "shingle-sets")
-    counts = spark.sparkContext.broadcast(shingle_counts(texts, words))
-    _rarest(texts, words, percent, counts).write.parquet(table)
-    counts.destroy()
+    cells = shingle_counts(texts, words)
+    by_cell = spark.sparkContext.broadcast(RareFirst(cells))
+    order = spark.sparkContext.broadcast(RareFirst(cells, *frequent_shingles(texts, words, percent, by_cell)))
+    by_cell.destroy()
+    _rarest(texts, words, percent, order).write.parquet(table)
+    order.destroy()
     rows = spark.read.parquet(table)
     # One row stands for all texts with the same set.
     sets = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")

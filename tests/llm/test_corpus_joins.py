@@ -200,3 +200,17 @@ def test_near_copy_stage_keeps_one_of_each_group(spark):
     assert kept.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
         [(1, text), (3, "something else"), (4, None), (5, other), (None, text)])
+
+
+def test_common_phrases_do_not_relate_texts_when_cells_are_crowded(spark, monkeypatch):
+    """Few cells for many shingles, as on a large corpus; the texts are made up."""
+    monkeypatch.setattr(shingle_join, "CELLS", 8)
+    compared = []
+    differences = shingle_join._differences
+    monkeypatch.setattr(shingle_join, "_differences", lambda members, *rest: compared.append(members.count()) or differences(members, *rest))
+    phrase = " ".join(f"common{i}" for i in range(40))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(60)) + " " + phrase) for i in range(100)]
+    rows.append((100, rows[7][1] + " end"))
+    found = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: i for i in range(100)} | {100: 7}
+    assert compared == [0, 0]
