@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from terrastat.llm.bpe import byte_of_symbol
 from terrastat.llm.texts import SLICE_ROWS, ChunkTable
-from terrastat.llm.workers import keep_latest, share_package
+from terrastat.llm.workers import keep_latest, return_memory, share_package
 from terrastat.sources.tables import read_table
 
 PIECE_SCHEMA = ("start long, length long, ids binary, doc_tokens long, "
@@ -171,6 +171,7 @@ def pack_texts(df: DataFrame, tokenizer: str | None = None, end_id: int = 1, tex
                      (F.col(f"`{loss_from}`").cast("long") if loss_from else F.lit(0)).cast("long").alias("loss_from"))
     names = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
+    @return_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(path, end_id)
         packer = Packer(max_tokens, max_segments, max_loss_tokens)

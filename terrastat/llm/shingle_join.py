@@ -15,7 +15,7 @@ No pair of sets over the threshold is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from terrastat.llm.components import connected_components
 from terrastat.llm.texts import with_computed
-from terrastat.llm.workers import keep_latest, share_package
+from terrastat.llm.workers import keep_latest, return_memory, share_package
 from terrastat.session import fresh_folder
+from terrastat.sources.store import scratch_tables, write_files
 from terrastat.sources.tables import read_table
 
 # Shingles are counted in this many cells; the counts (8 MB) go to every task.
@@ -95,6 +96,7 @@ def shingler(words: int) -> Shingler:
 
 def shingle_counts(df: DataFrame, words: int) -> np.ndarray:
     """How many texts have a shingle in each cell, over all texts; the size is fixed."""
+    @return_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, dtype=np.uint32)
         for batch in batches:
@@ -104,6 +106,7 @@ def shingle_counts(df: DataFrame, words: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(range(CELL_PARTS), pa.int32()), pa.array(parts, pa.binary())],
                                          names=["part", "counts"])
 
+    @return_memory
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -157,6 +160,7 @@ def frequent_shingles(df: DataFrame, words: int, percent: int, order: Broadcast)
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    @return_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make, rare = shingler(words), order.value
         for batch in batches:
@@ -169,6 +173,7 @@ def frequent_shingles(df: DataFrame, words: int, percent: int, order: Broadcast)
             yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([x.tobytes() for x in np.split(hashes, cuts)], pa.binary())],
                                              names=["part", "hashes"])
 
+    @return_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.frombuffer(value.as_buffer(), dtype=np.uint32) for batch in batches for value in batch.column("hashes")]
         hashes, uses = np.unique(np.concatenate([*found, np.empty(0, np.uint32)]), return_counts=True)
@@ -203,7 +208,7 @@ def bounded_broadcast(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _shingle_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+def _shingle_sets(ids: DataFrame, texts: DataFrame, words: int, store: Callable) -> DataFrame:
     """(id, shingles: the whole set) for the given ids, stored."""
     known = ids.distinct().checkpoint()
     chosen = texts.join(bounded_broadcast(known), F.col("doc_id") == F.col("id"), "left_semi")
@@ -212,13 +217,12 @@ def _shingle_sets(ids: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         make = shingler(words)
         return lambda rows: [[make.set_of(text).tobytes() for text in rows]]
 
-    folder = fresh_folder(texts.sparkSession, "whole-sets")
-    with_computed(chosen, "text", {"shingles": "binary"}, start).select(F.col("doc_id").alias("id"), "shingles").write.parquet(folder)
-    return texts.sparkSession.read.parquet(folder)
+    return store(with_computed(chosen, "text", {"shingles": "binary"}, start).select(F.col("doc_id").alias("id"), "shingles"), "whole-sets")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of ids whose sets are similar enough."""
+    @return_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -235,7 +239,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 DIFFERENCE = "pivot long, id long, size long, near boolean, differs long, kept int, shingles array<long>"
 
 
-def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _differences(members: DataFrame, sets: DataFrame, percent: int, store: Callable) -> DataFrame:
     """The shingles in which each member (pivot, id) differs from its pivot.
 
     Two members differ by exactly the shingles in which one of them differs from
@@ -243,6 +247,7 @@ def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     itself; two of them need no comparison. ``kept`` is how many of its rarest
     differences a member has to look up to find all others that it can be linked to.
     """
+    @return_memory
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -262,10 +267,8 @@ def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("id"), *columns],
                                              names=["pivot", "id", "size", "near", "differs", "kept", "shingles"])
 
-    folder = fresh_folder(members.sparkSession, "set-differences")
-    (members.join(sets.toDF("pivot", "left"), "pivot").join(sets.toDF("id", "right"), "id").select("pivot", "id", "left", "right")
-     .mapInArrow(tell, DIFFERENCE).write.parquet(folder))
-    return members.sparkSession.read.parquet(folder)
+    both = members.join(sets.toDF("pivot", "left"), "pivot").join(sets.toDF("id", "right"), "id").select("pivot", "id", "left", "right")
+    return store(both.mapInArrow(tell, DIFFERENCE), "set-differences")
 
 
 def _central_pivots(differences: DataFrame) -> DataFrame:
@@ -287,7 +290,7 @@ def _central_pivots(differences: DataFrame) -> DataFrame:
     return rows.join(centres, "pivot").where("id <> centre").select(F.col("centre").alias("pivot"), "id").distinct().checkpoint()
 
 
-def _pairs_by_difference(differences: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_difference(differences: DataFrame, percent: int, store: Callable) -> DataFrame:
     """Pairs (a, b) of members of one pivot that can be linked, other than through the pivot."""
     each = differences.select("pivot", "id", F.explode("shingles").alias("shingle"))
     common = each.groupBy("pivot", "shingle").agg(F.count("*").alias("uses")).where("uses > 1")
@@ -297,9 +300,7 @@ def _pairs_by_difference(differences: DataFrame, percent: int) -> DataFrame:
     rows = (differences.drop("shingles").join(shared, ["pivot", "id"]).withColumn("alone", alone)
             .select("pivot", "id", "size", "near", "differs", "kept", "alone", F.posexplode("shared.shingle").alias("place", "shingle"))
             .withColumn("position", F.col("alone") + F.col("place")).where("position < kept"))
-    folder = fresh_folder(differences.sparkSession, "difference-lists")
-    rows.write.parquet(folder)
-    rows = differences.sparkSession.read.parquet(folder)
+    rows = store(rows, "difference-lists")
     x, y = rows.alias("x"), rows.alias("y")
     sizes = F.col("x.size") + F.col("y.size")
     # Twice the differences that both need in common, and twice what they can still have from this one on.
@@ -324,30 +325,33 @@ def similar_texts(df: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     spark = df.sparkSession
     share_package(spark)
     texts = df.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    table = fresh_folder(spark, "shingle-sets")
+    with scratch_tables(spark) as store:
+        return write_files(_classes(texts, words, percent, store), fresh_folder(spark, "text-classes"))
+
+
+def _classes(texts: DataFrame, words: int, percent: int, store: Callable) -> DataFrame:
+    """What ``similar_texts`` returns, read from tables kept by ``store``."""
+    spark = texts.sparkSession
     cells = shingle_counts(texts, words)
     by_cell = spark.sparkContext.broadcast(RareFirst(cells))
     order = spark.sparkContext.broadcast(RareFirst(cells, *frequent_shingles(texts, words, percent, by_cell)))
     by_cell.destroy()
-    _rarest(texts, words, percent, order).write.parquet(table)
+    rows = store(_rarest(texts, words, percent, order), "shingle-sets")
     order.destroy()
-    rows = spark.read.parquet(table)
     # One row stands for all texts with the same set.
     sets = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
             .agg(F.min_by(F.struct("doc_id", "n_shingles", "rarest"), "doc_id").alias("row")).select("row.*"))
-    lists = fresh_folder(spark, "shingle-lists")
     uses = Window.partitionBy("shingle")
-    (sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("position", "shingle"))
-     .withColumns({"uses": F.count("*").over(uses), "pivot": F.min(F.struct("size", "id")).over(uses)["id"]})
-     .where("uses > 1").write.parquet(lists))
-    entries = spark.read.parquet(lists)
+    entries = store(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("position", "shingle"))
+                    .withColumns({"uses": F.count("*").over(uses), "pivot": F.min(F.struct("size", "id")).over(uses)["id"]})
+                    .where("uses > 1"), "shingle-lists")
     # A link shows in a long list, or in as many short ones as two similar sets have to share.
     short = _pairs_in_lists(entries.where(F.col("uses") <= SHORT_LIST), percent).checkpoint()
     members = entries.where((F.col("uses") > SHORT_LIST) & (F.col("id") != F.col("pivot"))).select("pivot", "id").distinct().checkpoint()
     ends = [short.select(F.explode(F.array("a", "b")).alias("id")), members.select(F.explode(F.array("pivot", "id")).alias("id"))]
-    whole = _shingle_sets(ends[0].unionByName(ends[1]), texts, words)
-    differences = _differences(_central_pivots(_differences(members, whole, percent)), whole, percent)
-    pairs = short.unionByName(_pairs_by_difference(differences, percent)).distinct()
+    whole = _shingle_sets(ends[0].unionByName(ends[1]), texts, words, store)
+    differences = _differences(_central_pivots(_differences(members, whole, percent, store)), whole, percent, store)
+    pairs = short.unionByName(_pairs_by_difference(differences, percent, store)).distinct()
     links = (_linked(pairs, whole, percent)
              .unionByName(differences.where("near").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()))
     classes = connected_components(links)

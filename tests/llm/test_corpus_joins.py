@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from terrastat.llm import components, exact_topk, near_vectors, shingle_join, url_filter
+from terrastat.session import checkpoint_root
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -214,3 +217,14 @@ def test_common_phrases_do_not_relate_texts_when_cells_are_crowded(spark, monkey
     found = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: row.component_id for row in found} == {i: i for i in range(100)} | {100: 7}
     assert compared == [0, 0]
+
+
+def test_shingle_join_leaves_nothing_but_its_result_on_disk(spark):
+    folder = urlparse(checkpoint_root(spark)).path
+    before = set(os.listdir(folder))
+    text = " ".join(f"w{n}" for n in range(60))
+    rows = [(n, f"{text} end{n}") for n in range(30)] + [(30, "another text")]
+    found = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = [name for name in set(os.listdir(folder)) - before if not name.startswith("rdd-")]
+    assert len(left) == 1 and left[0].startswith("text-classes")
+    assert {row.doc_id: row.component_id for row in found.collect()} == {n: 0 for n in range(30)} | {30: 30}
