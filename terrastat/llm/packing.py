@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from terrastat.llm.bpe import byte_of_symbol
 from terrastat.llm.texts import SLICE_ROWS, ChunkTable
-from terrastat.llm.workers import keep_latest, return_memory, share_package
+from terrastat.llm.workers import keep_latest, return_memory, share_package, small_batches
 from terrastat.sources.tables import read_table
 
 PIECE_SCHEMA = ("start long, length long, ids binary, doc_tokens long, "
@@ -216,6 +216,7 @@ def pack_texts(df: DataFrame, tokenizer: str | None = None, end_id: int = 1, tex
         words.forget()
 
     share_package(df.sparkSession)
+    small_batches(df.sparkSession)
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(run, f"key {kind}, {PIECE_SCHEMA}").withColumnRenamed("key", key)
 
